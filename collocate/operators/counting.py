@@ -63,18 +63,24 @@ def bigram_rows(twograms: DataFrame, stop: DataFrame | None) -> DataFrame:
     return drop_stop_words(rows, stop, "w1", "w2")
 
 
+def sum_words(rows: DataFrame) -> DataFrame:
+    """(lang, decade, word, c) from counting 1-gram rows."""
+    return rows.groupBy("lang", "decade", "word").agg(F.sum("match_count").alias("c"))
+
+
+def sum_pairs(rows: DataFrame) -> DataFrame:
+    """(lang, decade, w1, w2, c12) from counting 2-gram rows."""
+    return rows.groupBy("lang", "decade", "w1", "w2").agg(F.sum("match_count").alias("c12"))
+
+
 def unigram_counts(onegrams: DataFrame, stop: DataFrame | None) -> DataFrame:
     """(lang, decade, word, c): each word's occurrences per language and decade."""
-    return (unigram_rows(onegrams, stop)
-            .groupBy("lang", "decade", "word")
-            .agg(F.sum("match_count").alias("c")))
+    return sum_words(unigram_rows(onegrams, stop))
 
 
 def bigram_counts(twograms: DataFrame, stop: DataFrame | None) -> DataFrame:
     """(lang, decade, w1, w2, c12): each ordered pair's occurrences per decade."""
-    return (bigram_rows(twograms, stop)
-            .groupBy("lang", "decade", "w1", "w2")
-            .agg(F.sum("match_count").alias("c12")))
+    return sum_pairs(bigram_rows(twograms, stop))
 
 
 def decade_totals(unigrams: DataFrame) -> DataFrame:

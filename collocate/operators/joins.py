@@ -9,7 +9,7 @@ The word lookups are shuffle joins on (lang, decade, word), because the
 vocabulary grows with the corpus.  A first word such as a very common name can
 own a large share of all pairs, so keys carrying many pairs are salted (see
 ``collocate.operators.sizing``).  The decade totals are one row per language
-and decade and are broadcast once their size is checked.
+and decade; adaptive execution broadcasts them after measuring them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.operators.sizing import (
-    HOT_KEY_MIN_ROWS, broadcast_if_small, hot_keys, lookup_join)
+    HOT_KEY_MIN_ROWS, hot_keys, lookup_join)
 
 PAIR_KEY = ["lang", "decade", "w1", "w2"]
 STAT_COLS = ["lang", "decade", "w1", "w2", "c12", "c1", "c2", "n"]
@@ -51,9 +51,14 @@ def attach_second_word_count(pairs: DataFrame, unigrams: DataFrame,
 
 
 def attach_decade_total(pairs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add n, the token total of the pair's own language and decade."""
-    return pairs.join(broadcast_if_small(totals.select("lang", "decade", "n")),
-                      ["lang", "decade"], "left")
+    """Add n, the token total of the pair's own language and decade.
+
+    The totals hold one row per language and decade.  Adaptive execution
+    measures them once their stage has run and broadcasts them when they are
+    under the broadcast threshold, as they are for any real calendar; past it
+    the join stays a shuffle join.
+    """
+    return pairs.join(totals.select("lang", "decade", "n"), ["lang", "decade"], "left")
 
 
 def pair_decade_totals(bigrams: DataFrame, unigrams: DataFrame, totals: DataFrame,

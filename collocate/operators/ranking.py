@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from collocate.functions.score import ranking_score
 from collocate.operators.sizing import broadcast_if_small
+from collocate.session import checkpoint_dir
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -53,6 +54,7 @@ def rank_all(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_row", F.monotonically_increasing_id()))
     if checkpoint:
+        checkpoint_dir(df.sparkSession)
         numbered = numbered.checkpoint(eager=True)
     group = list(group_cols)
     per_part = (numbered.groupBy("_part", *group)

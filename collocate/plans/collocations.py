@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from collocate.operators import joins, scoring
 from collocate.plans.pipeline import RESULT_SCHEMA, TOP_K, CollocationPipeline
 from collocate.session import new_work_dir
+from collocate.sources import documents as docs
 from collocate.sources import tables
 from collocate.sources.stopwords import clean_stop_list as _clean
+from collocate.sources.stopwords import stop_list_from_words
 from collocate.sources.tables_out import save_partitioned
 
 
@@ -103,8 +105,7 @@ def collocation_significance_by_decade(spark: SparkSession, base: str) -> DataFr
 def top_collocations(pipe: CollocationPipeline, out: str | None = None,
                      k: int = TOP_K) -> DataFrame:
     """The k best pairs of every language and decade, saved partitioned by language."""
-    spark = pipe.onegrams.sparkSession
-    path = out or new_work_dir(spark, "top_collocations")
+    path = out or new_work_dir(pipe.spark, "top_collocations")
     return save_partitioned(pipe.top(k), path, ["lang"], RESULT_SCHEMA)
 
 
@@ -148,3 +149,20 @@ def collocations_all_years_pooled(spark: SparkSession, base: str) -> DataFrame:
                                _pooled(tables.read_twograms(spark, base)), stop)
     return pipe.top().select("lang", "rank", "w1", "w2", "c12", "c1", "c2", "n", "llr")
 
+
+
+def ngrams_from_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly 1-gram and 2-gram counts derived from the documents table."""
+    return docs.ngrams_from_documents(tables.read_documents(spark, base))
+
+
+def top_collocations_from_documents(spark: SparkSession, base: str,
+                                    out: str | None = None) -> DataFrame:
+    """The flagship job over raw documents: count yearly n-grams from text,
+    remove the document languages' stop words after pairs are formed, then
+    rank the best pairs of every language and decade."""
+    stop = stop_list_from_words(spark, {lang: words.split()
+                                        for lang, words in docs.DOCUMENT_STOP_WORDS.items()})
+    unigrams, bigrams = docs.decade_counts_from_documents(tables.read_documents(spark, base), stop)
+    pipe = CollocationPipeline(None, None, stop, unigram_counts=unigrams, bigram_counts=bigrams)
+    return top_collocations(pipe, out)

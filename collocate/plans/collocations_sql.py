@@ -140,3 +140,42 @@ COLLOCATION_SIGNIFICANCE_BY_DECADE = PIPELINE + """
 SELECT lang, decade, count(*) AS scored, count(*) FILTER (WHERE llr >= 10.828) AS significant,
        count(*) FILTER (WHERE llr >= 10.828)::DOUBLE / count(*) AS share
 FROM scores GROUP BY 1, 2"""
+
+
+DOCUMENT_NGRAMS = r"""
+doc_segments AS (
+  SELECT lang, CAST(1960 + doc_id % 50 AS INTEGER) AS year,
+         unnest(regexp_split_to_array(text, '[^\p{L}\p{M}\p{N} ]+')) AS segment
+  FROM documents WHERE text IS NOT NULL
+),
+doc_tokens AS (
+  SELECT lang, year, regexp_extract_all(segment, '[^ ]+') AS tok FROM doc_segments
+),
+doc_grams AS (
+  SELECT lang, 1 AS arity, unnest(tok) AS gram, year FROM doc_tokens
+  UNION ALL
+  SELECT lang, 2 AS arity, tok[i] || ' ' || tok[i + 1] AS gram, year
+  FROM (SELECT lang, year, tok, unnest(range(1, len(tok))) AS i FROM doc_tokens WHERE len(tok) >= 2)
+),
+ngrams AS (
+  SELECT lang, CAST(arity AS INTEGER) AS arity, gram, year, count(*) AS occurrences
+  FROM doc_grams GROUP BY 1, 2, 3, 4
+)"""
+
+NGRAMS_FROM_DOCUMENTS = "WITH" + DOCUMENT_NGRAMS + "\nSELECT * FROM ngrams"
+
+_DOC_STOP = """
+stop_words AS (
+  SELECT lang, unnest(string_split(words, ' ')) AS word FROM (VALUES
+    ('en', 'the of and to a in is that it for was on with be as by this are at from'),
+    ('de', 'der die und in den von zu das mit auf sich des für ist im dem nicht ein als'),
+    ('es', 'de la que el en y los se del las por un no con una su para es al lo'),
+    ('fr', 'de la le et les des en un du une que est pour qui dans par pas au sur avec'))
+    AS t(lang, words)
+),
+onegram_counts AS (SELECT lang, gram, year, occurrences AS match_count FROM ngrams WHERE arity = 1),
+twogram_counts AS (SELECT lang, gram, year, occurrences AS match_count FROM ngrams WHERE arity = 2),"""
+
+TOP_COLLOCATIONS_FROM_DOCUMENTS = (
+    "WITH" + DOCUMENT_NGRAMS + "," + _DOC_STOP + STOP + "," + UNI + "," + BI + "," + STATS
+    + "\nSELECT * FROM top")

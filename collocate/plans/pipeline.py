@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from collocate.operators import counting, joins, ranking, scoring
-from collocate.operators.sizing import HOT_KEY_MIN_ROWS
+from collocate.session import checkpoint_dir
 from collocate.sources import tables
 from collocate.sources.stopwords import clean_stop_list
 
@@ -29,18 +29,27 @@ class CollocationPipeline:
 
     ``onegrams`` and ``twograms`` have the count-table columns (lang, gram,
     year, match_count, ...); ``stop`` is a cleaned (lang, word) stop table or
-    None.  ``hot_min_rows`` sets when a word key is split across tasks (None
-    disables splitting and leaves skew to adaptive execution).
+    None.  Sources that count words and pairs themselves (documents) pass
+    ``unigram_counts`` (lang, decade, word, c) and ``bigram_counts`` (lang,
+    decade, w1, w2, c12) instead, stop words already removed.  ``hot_min_rows`` turns on explicit salting of word keys that carry at
+    least that many pairs; by default (None) adaptive execution's skew-join
+    handling splits oversized join partitions at run time, which costs no
+    extra pass over the pairs.
     ``materialize_unigrams`` checkpoints the word counts, which three later
     stages read.
     """
 
-    def __init__(self, onegrams: DataFrame, twograms: DataFrame, stop: DataFrame | None,
-                 hot_min_rows: int | None = HOT_KEY_MIN_ROWS,
-                 materialize_unigrams: bool = False):
+    def __init__(self, onegrams: DataFrame | None, twograms: DataFrame | None,
+                 stop: DataFrame | None,
+                 hot_min_rows: int | None = None,
+                 materialize_unigrams: bool = False,
+                 unigram_counts: DataFrame | None = None,
+                 bigram_counts: DataFrame | None = None):
         self.onegrams = onegrams
         self.twograms = twograms
         self.stop = stop
+        self._unigram_counts = unigram_counts
+        self._bigram_counts = bigram_counts
         self.hot_min_rows = hot_min_rows
         self.materialize_unigrams = materialize_unigrams
 
@@ -49,13 +58,26 @@ class CollocationPipeline:
         return cls(tables.read_onegrams(spark, base), tables.read_twograms(spark, base),
                    clean_stop_list(tables.read_stop_words(spark, base)), **kwargs)
 
+    @property
+    def spark(self) -> SparkSession:
+        source = self.onegrams if self.onegrams is not None else self._unigram_counts
+        return source.sparkSession
+
     @cached_property
     def unigrams(self) -> DataFrame:
-        counts = counting.unigram_counts(self.onegrams, self.stop)
-        return counts.checkpoint(eager=True) if self.materialize_unigrams else counts
+        if self._unigram_counts is not None:
+            counts = self._unigram_counts
+        else:
+            counts = counting.unigram_counts(self.onegrams, self.stop)
+        if not self.materialize_unigrams:
+            return counts
+        checkpoint_dir(counts.sparkSession)
+        return counts.checkpoint(eager=True)
 
     @cached_property
     def bigrams(self) -> DataFrame:
+        if self._bigram_counts is not None:
+            return self._bigram_counts
         return counting.bigram_counts(self.twograms, self.stop)
 
     @cached_property

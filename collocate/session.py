@@ -2,9 +2,10 @@
 
 Jobs that cut lineage or save stage tables write below the folder named by the
 session's ``spark.checkpoint.dir``.  On a cluster that folder is shared storage
-(HDFS, S3, ...), so a lost executor never takes a stage output with it.  The
-library never invents a machine-local folder: callers that run without one
-(tests, a laptop) set it before calling.
+(HDFS, S3, ...), so a lost executor never takes a stage output with it.  When
+it is unset the session's warehouse folder (``spark.sql.warehouse.dir``, the
+cluster's shared table storage) is used instead; the library never picks a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
 }
@@ -39,20 +42,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stage tables.
 
     Read from the SparkContext (set by ``spark.checkpoint.dir`` or
-    ``setCheckpointDir``).  Raises when unset, because a silently chosen local
-    folder would not survive the loss of the machine that wrote it.
+    ``setCheckpointDir``).  Only when neither is set does it fall back to a
+    folder inside the session's warehouse and register it as the checkpoint
+    folder, so ``DataFrame.checkpoint`` works too.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(or call spark.sparkContext.setCheckpointDir) before running "
-            "jobs that checkpoint or save stage tables")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            configured = f"{warehouse}/_collocate_checkpoints"
+        sc.setCheckpointDir(configured)
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 

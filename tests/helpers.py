@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 CORPUS_TABLES = ["onegram_counts", "twogram_counts", "ngram_records", "stop_words",
                  "pair_judgments", "documents"]
@@ -20,47 +20,41 @@ def scale_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
-def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` run over the tables of folder ``base``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in CORPUS_TABLES:
         path = os.path.join(base, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(value):
-    if value is None:
-        return None
     if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return value + 0.0
-    if hasattr(value, "item"):
-        return _norm(value.item())
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None) if value.tzinfo else value
+        return None if math.isnan(value) else value + 0.0
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return value
     return value
 
 
-def rows_of(frame: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in frame[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(None if (v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v))) else _norm(v) for v in rec))
-    return out
+def _sort_key(row):
+    return tuple((v is None, type(v).__name__,
+                  round(v, 4) if isinstance(v, float) else (v if v is not None else 0))
+                 for v in row)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel_tol: float = 1e-9,
-                     abs_tol: float = 1e-6) -> None:
-    """Both sides hold the same multiset of rows (floats compared with tolerance)."""
-    columns = spark_df.columns
-    got = spark_df.toPandas()
-    assert list(expected.columns) == columns, (list(expected.columns), columns)
-    assert len(got) == len(expected), (len(got), len(expected))
-    key = lambda row: tuple((v is None, str(type(v)) if v is not None else "", v if not isinstance(v, float) else 0) for v in row)
-    left = sorted(rows_of(got, columns), key=key)
-    right = sorted(rows_of(expected, columns), key=key)
+def assert_rows_match(columns, got_rows, expected_columns, expected_rows,
+                      rel_tol: float = 1e-9, abs_tol: float = 1e-6) -> None:
+    assert list(expected_columns) == list(columns), (list(expected_columns), list(columns))
+    assert len(got_rows) == len(expected_rows), (len(got_rows), len(expected_rows))
+    left = sorted((tuple(_norm(v) for v in r) for r in got_rows), key=_sort_key)
+    right = sorted((tuple(_norm(v) for v in r) for r in expected_rows), key=_sort_key)
     for a, b in zip(left, right):
         for x, y in zip(a, b):
             if isinstance(x, float) or isinstance(y, float):
@@ -68,3 +62,11 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel_tol: float = 1e-9,
                 assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=abs_tol), (a, b)
             else:
                 assert x == y, (a, b)
+
+
+def assert_same_as_sql(spark_df, base: str, sql: str, **tol) -> int:
+    """The DataFrame holds the same multiset of rows as ``sql`` over ``base``."""
+    names, expected = duckdb_rows(base, sql)
+    got = [tuple(r) for r in spark_df.collect()]
+    assert_rows_match(spark_df.columns, got, names, expected, **tol)
+    return len(expected)
