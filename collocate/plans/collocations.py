@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from collocate.operators import joins, scoring
 from collocate.plans.pipeline import RESULT_SCHEMA, TOP_K, CollocationPipeline
+from collocate.plans.stage_run import StageRun
 from collocate.session import new_work_dir
 from collocate.sources import documents as docs
+from collocate.sources import records
 from collocate.sources import tables
 from collocate.sources.stopwords import clean_stop_list as _clean
 from collocate.sources.stopwords import stop_list_from_words
+from collocate.sources.stage_tsv import stage_lines, write_stage_tsv
 from collocate.sources.tables_out import save_partitioned
 
 
@@ -166,3 +169,58 @@ def top_collocations_from_documents(spark: SparkSession, base: str,
     unigrams, bigrams = docs.decade_counts_from_documents(tables.read_documents(spark, base), stop)
     pipe = CollocationPipeline(None, None, stop, unigram_counts=unigrams, bigram_counts=bigrams)
     return top_collocations(pipe, out)
+
+
+def parse_ngram_records(spark: SparkSession, base: str, out: str | None = None,
+                        strict: bool = False) -> DataFrame:
+    """Parse raw count-file records into typed rows; malformed lines are saved
+    to a quarantine table beside them (or fail the job with ``strict``)."""
+    path = out or new_work_dir(spark, "parsed_records")
+    parsed, _quarantine = records.save_parsed(tables.read_records(spark, base), path, strict)
+    return parsed
+
+
+def top_collocations_from_records(spark: SparkSession, base: str,
+                                  out: str | None = None) -> DataFrame:
+    """The flagship job from the raw text records of the count files.
+
+    Records are parsed once (malformed lines quarantined with file and
+    offset), the parsed lines stand in for the 1-gram and 2-gram tables, and
+    the ranked result is saved partitioned by language.
+    """
+    work = out or new_work_dir(spark, "top_collocations_from_records")
+    parsed, _quarantine = records.save_parsed(tables.read_records(spark, base), f"{work}/lines")
+    onegrams, twograms = records.as_count_tables(parsed)
+    pipe = CollocationPipeline(onegrams, twograms, _clean(tables.read_stop_words(spark, base)))
+    return top_collocations(pipe, f"{work}/top")
+
+
+def run_collocation_stages(spark: SparkSession, base: str, run_dir: str | None = None,
+                           stop_after: str | None = None) -> DataFrame:
+    """The eight-stage run with every intermediate table saved under ``run_dir``.
+
+    Rerunning with the same ``run_dir`` resumes: complete stage tables are
+    reused, partial ones ignored and recomputed.
+    """
+    folder = run_dir or new_work_dir(spark, "collocation_stage_run")
+    run = StageRun(tables.read_onegrams(spark, base), tables.read_twograms(spark, base),
+                   _clean(tables.read_stop_words(spark, base)), folder, stop_after=stop_after)
+    return run.run()
+
+
+def collocation_stage_run(spark: SparkSession, base: str) -> DataFrame:
+    """The staged flagship run in a fresh folder; returns the top 100 per decade."""
+    return run_collocation_stages(spark, base)
+
+
+def export_collocations_tsv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Save the ranked collocations as stage text lines, one folder per language.
+
+    Each line is 'w1 w2', the decade and the score with six decimals,
+    separated by tabs.  Returns the lines with their lang, decade and rank.
+    """
+    work = out or new_work_dir(spark, "export_collocations_tsv")
+    top = top_collocations(_pipe(spark, base), f"{work}/top")
+    lines = top.select("lang", "decade", "rank", stage_lines(top, "scores").alias("line"))
+    write_stage_tsv(top, f"{work}/tsv", "scores")
+    return lines

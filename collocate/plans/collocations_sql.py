@@ -179,3 +179,41 @@ twogram_counts AS (SELECT lang, gram, year, occurrences AS match_count FROM ngra
 TOP_COLLOCATIONS_FROM_DOCUMENTS = (
     "WITH" + DOCUMENT_NGRAMS + "," + _DOC_STOP + STOP + "," + UNI + "," + BI + "," + STATS
     + "\nSELECT * FROM top")
+
+
+RECORD_LINES = r"""
+rec_lines AS (
+  SELECT shard, rec_key, lang, corpus, CAST(p.pos AS INTEGER) AS line_no, p.text
+  FROM ngram_records, LATERAL (
+    SELECT unnest(string_split(value, chr(10))) AS text,
+           unnest(range(1, len(string_split(value, chr(10))) + 1)) AS pos) p
+  WHERE length(p.text) > 0
+),
+rec_fields AS (
+  SELECT *, string_split(text, chr(9)) AS f FROM rec_lines
+),
+rec_parsed AS (
+  SELECT shard, rec_key, line_no, lang, corpus, f[1] AS gram,
+         TRY_CAST(f[2] AS INTEGER) AS year, TRY_CAST(f[3] AS BIGINT) AS occurrences
+  FROM rec_fields
+  WHERE len(f) >= 3 AND regexp_full_match(f[2], '[0-9]+') AND regexp_full_match(f[3], '[0-9]+')
+    AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+)"""
+
+PARSE_NGRAM_RECORDS = "WITH" + RECORD_LINES + "\nSELECT * FROM rec_parsed"
+
+_RECORD_TABLES = """,
+onegram_counts AS (SELECT lang, gram, year, occurrences AS match_count FROM rec_parsed
+                   WHERE corpus = '1gram'),
+twogram_counts AS (SELECT lang, gram, year, occurrences AS match_count FROM rec_parsed
+                   WHERE corpus = '2gram'),"""
+
+TOP_COLLOCATIONS_FROM_RECORDS = (
+    "WITH" + RECORD_LINES + _RECORD_TABLES + STOP + "," + UNI + "," + BI + "," + STATS
+    + "\nSELECT * FROM top")
+
+
+EXPORT_COLLOCATIONS_TSV = PIPELINE + """
+SELECT lang, decade, rank, w1 || ' ' || w2 || chr(9) || CAST(decade AS VARCHAR) || chr(9)
+       || printf('%.6f', llr) AS line
+FROM top"""
