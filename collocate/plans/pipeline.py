@@ -63,12 +63,22 @@ class CollocationPipeline:
         source = self.onegrams if self.onegrams is not None else self._unigram_counts
         return source.sparkSession
 
+    @cached_property
+    def unigram_rows(self) -> DataFrame:
+        """Counting 1-gram rows (lang, decade, word, match_count), stop words removed."""
+        return counting.unigram_rows(self.onegrams, self.stop)
+
+    @cached_property
+    def bigram_rows(self) -> DataFrame:
+        """Counting 2-gram rows (lang, decade, w1, w2, match_count), stop pairs removed."""
+        return counting.bigram_rows(self.twograms, self.stop)
+
     @cached_property
     def unigrams(self) -> DataFrame:
         if self._unigram_counts is not None:
             counts = self._unigram_counts
         else:
-            counts = counting.unigram_counts(self.onegrams, self.stop)
+            counts = counting.sum_words(self.unigram_rows)
         if not self.materialize_unigrams:
             return counts
         checkpoint_dir(counts.sparkSession)
@@ -78,7 +88,7 @@ class CollocationPipeline:
     def bigrams(self) -> DataFrame:
         if self._bigram_counts is not None:
             return self._bigram_counts
-        return counting.bigram_counts(self.twograms, self.stop)
+        return counting.sum_pairs(self.bigram_rows)
 
     @cached_property
     def totals(self) -> DataFrame:

@@ -8,8 +8,9 @@ and pair counts follow the same rules as the ranking itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from collocate.operators import analytics, quality
+from collocate.operators import analytics, graph, quality, sketches
 from collocate.operators.counting import unigram_rows
 from collocate.plans.pipeline import CollocationPipeline
 from collocate.sources import tables
@@ -122,3 +123,44 @@ def local_aggregation_profile(spark: SparkSession, base: str) -> DataFrame:
     stop = clean_stop_list(tables.read_stop_words(spark, base))
     return quality.local_aggregation(tables.read_onegrams(spark, base),
                                      tables.read_twograms(spark, base), stop)
+
+
+def approx_vocabulary_size_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimate of distinct non-stop words per language and decade."""
+    rows = _pipe(spark, base).unigram_rows
+    return sketches.approx_distinct(rows, F.col("word"), "words_est")
+
+
+def approx_distinct_pairs_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimate of distinct stop-free pairs per language and decade."""
+    rows = _pipe(spark, base).bigram_rows
+    # Words hold no whitespace, so 'w1 w2' identifies the ordered pair.
+    return sketches.approx_distinct(rows, F.concat_ws(" ", "w1", "w2"), "pairs_est")
+
+
+def approx_frequent_pairs_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    """Heavy-hitter pairs (at least 0.1% of their decade's pair weight) from
+    Misra-Gries summaries, in one pass with bounded memory per task."""
+    return sketches.frequent_pairs(_pipe(spark, base).bigram_rows)
+
+
+def approx_llr_quantiles_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 50/90/99/99.9% quantiles of the pair scores per decade."""
+    return sketches.score_quantiles(_pipe(spark, base).scores)
+
+
+def collocation_graph_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected clusters of words linked by each decade's top collocations."""
+    return graph.connected_components(_pipe(spark, base).top())
+
+
+def collocation_graph_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """Centrality of words in each decade's top-collocation graph."""
+    return graph.pagerank(_pipe(spark, base).top())
+
+
+def approx_top_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Each decade's top 100 pairs from pair-count summaries and exact counts
+    of the candidate words only, for corpora too large to count exactly."""
+    pipe = _pipe(spark, base)
+    return sketches.approx_top_pairs(pipe.unigram_rows, pipe.bigram_rows)
