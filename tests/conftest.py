@@ -11,6 +11,7 @@ def spark():
                .appName("collocate-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "6g")
@@ -23,6 +24,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture()
+def work_dir(spark):
+    return tempfile.mkdtemp(prefix="collocate-test-")
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
