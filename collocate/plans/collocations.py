@@ -127,12 +127,16 @@ def top_collocations_for_language(spark: SparkSession, base: str, lang: str,
     languages are skipped, and partition folders are pruned when the corpus
     is stored partitioned by language); only that language's stop list applies.
     """
+    return top_collocations(one_language_pipeline(spark, base, lang), out)
+
+
+def one_language_pipeline(spark: SparkSession, base: str, lang: str) -> CollocationPipeline:
+    """The pipeline over one language's rows and stop list only."""
     def one(df: DataFrame) -> DataFrame:
         return df.where(F.col("lang") == F.lit(lang))
     stop = _clean(one(tables.read_stop_words(spark, base)))
-    pipe = CollocationPipeline(one(tables.read_onegrams(spark, base)),
+    return CollocationPipeline(one(tables.read_onegrams(spark, base)),
                                one(tables.read_twograms(spark, base)), stop)
-    return top_collocations(pipe, out)
 
 
 def top_collocations_one_language(spark: SparkSession, base: str) -> DataFrame:
