@@ -110,3 +110,15 @@ def test_document_decade_counts_agree_with_ngrams(spark):
     assert sorted(uni.collect()) == sorted(want_uni.collect())
     assert {(r.w1, r.w2) for r in bi.collect()} == {
         ("alpha", "beta"), ("beta", "gamma"), ("gamma", "alpha")}
+
+
+def test_sequencefile_records_parse(spark, work_dir):
+    path = os.path.join(work_dir, "seq")
+    # Made-up SequenceFile content: offset keys and count lines.
+    spark.sparkContext.parallelize(
+        [(0, "new\t1990\t12"), (12, "york\t1991\t3\ncity\t19x0\t1")], 2).saveAsSequenceFile(path)
+    from collocate.sources.sequencefile import read_ngram_sequencefile
+    raw = read_ngram_sequencefile(spark, path, "eng", "1gram")
+    parsed = records.parse_records(raw)
+    assert sorted((r.rec_key, r.gram, r.year, r.occurrences) for r in parsed.collect()) == [
+        (0, "new", 1990, 12), (12, "york", 1991, 3)]
