@@ -20,6 +20,7 @@ from collocate.session import new_work_dir
 from collocate.sources import documents as docs
 from collocate.sources import records
 from collocate.sources import tables
+from collocate.sources.sequencefile import read_ngram_sequencefile
 from collocate.sources.stopwords import clean_stop_list as _clean
 from collocate.sources.stopwords import stop_list_from_words
 from collocate.sources.stage_tsv import stage_lines, write_stage_tsv
@@ -228,3 +229,19 @@ def export_collocations_tsv(spark: SparkSession, base: str, out: str | None = No
     lines = top.select("lang", "decade", "rank", stage_lines(top, "scores").alias("line"))
     write_stage_tsv(top, f"{work}/tsv", "scores")
     return lines
+
+
+def top_collocations_from_sequencefiles(spark: SparkSession, base: str,
+                                        folders: dict[tuple[str, str], str],
+                                        out: str | None = None) -> DataFrame:
+    """The flagship job from SequenceFile count files, one folder per
+    (language, corpus) given in ``folders``; stop lists come from ``base``."""
+    raw = None
+    for (lang, corpus), path in sorted(folders.items()):
+        one = read_ngram_sequencefile(spark, path, lang, corpus)
+        raw = one if raw is None else raw.unionByName(one)
+    work = out or new_work_dir(spark, "top_collocations_from_sequencefiles")
+    parsed, _quarantine = records.save_parsed(raw, f"{work}/lines")
+    onegrams, twograms = records.as_count_tables(parsed)
+    pipe = CollocationPipeline(onegrams, twograms, _clean(tables.read_stop_words(spark, base)))
+    return top_collocations(pipe, f"{work}/top")
