@@ -31,15 +31,21 @@ def counting_rows(counts: DataFrame, arity: int) -> DataFrame:
             .where(F.size("tokens") == arity))
 
 
-def _stop_table(stop: DataFrame | None) -> DataFrame | None:
+def prepare_stop_table(stop: DataFrame | None) -> DataFrame | None:
+    """The (lang, word) stop table, marked for broadcast once a bounded count
+    shows it is small.  Do this once per job and pass the result on."""
     if stop is None:
         return None
     return broadcast_if_small(stop.select("lang", "word"))
 
 
 def drop_stop_words(rows: DataFrame, stop: DataFrame | None, *word_cols: str) -> DataFrame:
-    """Drop rows where any of ``word_cols`` is a stop word of the row's language."""
-    table = _stop_table(stop)
+    """Drop rows where any of ``word_cols`` is a stop word of the row's language.
+
+    ``stop`` should come from ``prepare_stop_table``; an unprepared table
+    gives the same rows, with the join strategy left to the optimizer.
+    """
+    table = stop
     if table is None:
         return rows
     for word_col in word_cols:

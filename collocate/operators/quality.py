@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.functions.text import decade_of, tokens_of
-from collocate.operators.counting import drop_stop_words
+from collocate.operators.counting import drop_stop_words, prepare_stop_table
 
 ROW_COLS = ["lang", "gram", "year", "match_count", "page_count", "volume_count"]
 
@@ -78,6 +78,8 @@ def local_aggregation(onegrams: DataFrame, twograms: DataFrame,
     with no map-side combining (``raw``) and with combining per file
     (``local``: one row per file, decade and gram).
     """
+    stop = prepare_stop_table(stop)
+
     def prepared(df: DataFrame, arity: int) -> DataFrame:
         rows = (df.where(F.col("year").isNotNull() & F.col("match_count").isNotNull())
                 .select("lang", "shard", decade_of("year").alias("decade"),

@@ -50,7 +50,8 @@ class PairCountStore:
     """A stored (lang, decade, w1, w2, c12) table merged file by file."""
 
     def __init__(self, spark: SparkSession, root: str, stop: DataFrame | None):
-        self.spark, self.root, self.stop = spark, root.rstrip("/"), stop
+        self.spark, self.root = spark, root.rstrip("/")
+        self.stop = counting.prepare_stop_table(stop)
         self.ledger = f"{self.root}/ledger"
         self.versions = f"{self.root}/versions"
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from collocate.operators import counting, joins, ranking, scoring
 from collocate.session import checkpoint_dir
@@ -47,7 +48,8 @@ class CollocationPipeline:
                  bigram_counts: DataFrame | None = None):
         self.onegrams = onegrams
         self.twograms = twograms
-        self.stop = stop
+        self.stop = counting.prepare_stop_table(stop)
+        self._memo: dict = {}
         self._unigram_counts = unigram_counts
         self._bigram_counts = bigram_counts
         self.hot_min_rows = hot_min_rows
@@ -120,4 +122,12 @@ class CollocationPipeline:
         return ranking.top_pairs_per_decade(self.scores, k).select(*RESULT_COLS)
 
     def ranked(self, checkpoint: bool = True) -> DataFrame:
-        return ranking.rank_pairs(self.scores, checkpoint=checkpoint)
+        """Every scored pair with its rank (computed once per pipeline)."""
+        key = ("ranked", checkpoint)
+        if key not in self._memo:
+            self._memo[key] = ranking.rank_pairs(self.scores, checkpoint=checkpoint)
+        return self._memo[key]
+
+    def top_from_ranked(self, k: int = TOP_K) -> DataFrame:
+        """The top list cut from the saved full ranking (no second pipeline run)."""
+        return self.ranked().where(F.col("rank") <= k).select(*RESULT_COLS)

@@ -25,13 +25,13 @@ def collocation_rank_history(spark: SparkSession, base: str) -> DataFrame:
     """For each pair that reaches any decade's top 100: its score and rank in
     every decade where it is scored."""
     pipe = _pipe(spark, base)
-    return analytics.rank_history(pipe.top(), pipe.ranked())
+    return analytics.rank_history(pipe.top_from_ranked(), pipe.ranked())
 
 
 def new_collocations_by_decade(spark: SparkSession, base: str) -> DataFrame:
     """Top-100 pairs of each decade that were not in the previous decade's top 100."""
     pipe = _pipe(spark, base)
-    return analytics.new_entries(pipe.top(), pipe.ranked())
+    return analytics.new_entries(pipe.top_from_ranked(), pipe.ranked())
 
 
 def collocation_persistence(spark: SparkSession, base: str) -> DataFrame:

@@ -71,7 +71,8 @@ class StageRun:
     def __init__(self, onegrams: DataFrame, twograms: DataFrame, stop: DataFrame | None,
                  run_dir: str, k: int = TOP_K, stop_after: str | None = None):
         self.spark = onegrams.sparkSession
-        self.onegrams, self.twograms, self.stop = onegrams, twograms, stop
+        self.onegrams, self.twograms = onegrams, twograms
+        self.stop = counting.prepare_stop_table(stop)
         self.run_dir = run_dir.rstrip("/")
         self.k = k
         self.stop_after = stop_after

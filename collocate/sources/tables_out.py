@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 
 def save_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                     schema: str, mode: str = "overwrite") -> DataFrame:
+                     schema: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` partitioned by ``partition_cols`` and return the saved table.
 
     The table is read back with its declared schema (so partition values such

@@ -48,7 +48,8 @@ def stream_unigram_counts(spark: SparkSession, landing: str, stop: DataFrame | N
     rows of late files still update old decades); each micro-batch publishes
     the changed sums into an epoch log.  Returns the current table.
     """
-    rows = counting.unigram_rows(_stream(spark, landing, COUNT_SCHEMA, files_per_batch), stop)
+    rows = counting.unigram_rows(_stream(spark, landing, COUNT_SCHEMA, files_per_batch),
+                                 counting.prepare_stop_table(stop))
     sums = rows.groupBy("lang", "decade", "word").agg(F.sum("match_count").alias("c"))
     log = f"{out}/unigram_counts"
     _run(sums.writeStream.outputMode("update")
@@ -126,7 +127,8 @@ class StreamingTopCollocations:
 
     def __init__(self, spark: SparkSession, onegram_landing: str, twogram_landing: str,
                  stop: DataFrame | None, out: str, k: int = TOP_K, files_per_batch: int = 4):
-        self.spark, self.stop, self.out, self.k = spark, stop, out.rstrip("/"), k
+        self.spark, self.out, self.k = spark, out.rstrip("/"), k
+        self.stop = counting.prepare_stop_table(stop)
         self.onegram_landing, self.twogram_landing = onegram_landing, twogram_landing
         self.files_per_batch = files_per_batch
 
