@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.operators import counting, joins, ranking, scoring
+from collocate.operators.sizing import HOT_KEY_MIN_ROWS
 from collocate.session import checkpoint_dir
 from collocate.sources import tables
 from collocate.sources.stopwords import clean_stop_list
@@ -25,6 +26,13 @@ RESULT_SCHEMA = ("lang string, decade int, rank int, w1 string, w2 string, c12 b
 TOP_K = 100
 
 
+def _auto_hot_rows(spark: SparkSession) -> int | None:
+    conf = spark.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    skew = conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    return None if adaptive and skew else HOT_KEY_MIN_ROWS
+
+
 class CollocationPipeline:
     """Lazily built stages of the collocation job over one corpus.
 
@@ -32,17 +40,20 @@ class CollocationPipeline:
     year, match_count, ...); ``stop`` is a cleaned (lang, word) stop table or
     None.  Sources that count words and pairs themselves (documents) pass
     ``unigram_counts`` (lang, decade, word, c) and ``bigram_counts`` (lang,
-    decade, w1, w2, c12) instead, stop words already removed.  ``hot_min_rows`` turns on explicit salting of word keys that carry at
-    least that many pairs; by default (None) adaptive execution's skew-join
-    handling splits oversized join partitions at run time, which costs no
-    extra pass over the pairs.
+    decade, w1, w2, c12) instead, stop words already removed.
+
+    ``hot_min_rows`` turns on explicit salting of word keys that carry at
+    least that many pairs (None turns it off).  By default ("auto") salting
+    is used only when the session has adaptive skew-join handling switched
+    off; with it on, oversized join partitions are split at run time, which
+    costs no extra pass over the pairs.
     ``materialize_unigrams`` checkpoints the word counts, which three later
     stages read.
     """
 
     def __init__(self, onegrams: DataFrame | None, twograms: DataFrame | None,
                  stop: DataFrame | None,
-                 hot_min_rows: int | None = None,
+                 hot_min_rows: int | str | None = "auto",
                  materialize_unigrams: bool = False,
                  unigram_counts: DataFrame | None = None,
                  bigram_counts: DataFrame | None = None):
@@ -52,7 +63,8 @@ class CollocationPipeline:
         self._memo: dict = {}
         self._unigram_counts = unigram_counts
         self._bigram_counts = bigram_counts
-        self.hot_min_rows = hot_min_rows
+        self.hot_min_rows = (_auto_hot_rows(self.spark) if hot_min_rows == "auto"
+                             else hot_min_rows)
         self.materialize_unigrams = materialize_unigrams
 
     @classmethod

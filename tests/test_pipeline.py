@@ -90,3 +90,15 @@ def test_salted_lookup_equals_plain_join(spark):
     assert sorted(plain) == sorted(salted)
     assert len(salted) == 301
     assert F is not None
+
+
+def test_salting_switches_on_without_adaptive_skew_handling(spark):
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        pipe = golden(spark)
+        assert pipe.hot_min_rows is not None
+        rows = pipe.top().orderBy("decade", "rank").collect()
+        assert [(r.decade, r.rank, r.w1, r.w2) for r in rows] == [t[:4] for t in GOLDEN_TOP]
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    assert golden(spark).hot_min_rows is None
