@@ -59,10 +59,8 @@ class PairCountStore:
         return epochs.read_log(self.spark, self.ledger, LEDGER_SCHEMA)
 
     def current_version(self) -> int | None:
-        attempts = epochs.committed_attempts(self.spark, self.ledger)
-        if not attempts:
-            return None
-        return max(int(a.split("epoch=")[1].split("/")[0]) for a in attempts)
+        versions = epochs.committed_epochs(self.spark, self.ledger)
+        return versions[-1] if versions else None
 
     def applied(self) -> DataFrame:
         """Files whose counts are in the current table."""
@@ -72,8 +70,8 @@ class PairCountStore:
         version = self.current_version()
         if version is None:
             return self.spark.createDataFrame([], PAIR_COUNT_SCHEMA)
-        rows = epochs.read_log(self.spark, self.versions, PAIR_COUNT_SCHEMA)
-        return rows.where(F.col("epoch") == version).drop("epoch")
+        folder = epochs.committed_attempt(self.spark, self.versions, version)
+        return self.spark.read.schema(PAIR_COUNT_SCHEMA).parquet(folder)
 
     def merge(self, twograms: DataFrame, shards: Sequence[str]) -> None:
         """Add the counting rows of files ``shards`` to the table (one new version)."""
@@ -103,8 +101,7 @@ class TopTableStore:
         self.log = f"{self.root}/groups"
 
     def _next_epoch(self) -> int:
-        attempts = epochs.committed_attempts(self.spark, self.log)
-        return 1 + max([int(a.split("epoch=")[1].split("/")[0]) for a in attempts] or [0])
+        return 1 + max(epochs.committed_epochs(self.spark, self.log) or [0])
 
     def table(self) -> DataFrame:
         rows = epochs.read_log(self.spark, self.log, TOP_SCHEMA)

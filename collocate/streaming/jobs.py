@@ -41,7 +41,8 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> None:
 
 
 def stream_unigram_counts(spark: SparkSession, landing: str, stop: DataFrame | None,
-                          out: str, files_per_batch: int = 4) -> DataFrame:
+                          out: str, files_per_batch: int = 4,
+                          compact_every: int = 50) -> DataFrame:
     """Keep word counts per language and decade current as 1-gram files land.
 
     A stateful streaming aggregation holds the running sums (no watermark:
@@ -52,9 +53,14 @@ def stream_unigram_counts(spark: SparkSession, landing: str, stop: DataFrame | N
                                  counting.prepare_stop_table(stop))
     sums = rows.groupBy("lang", "decade", "word").agg(F.sum("match_count").alias("c"))
     log = f"{out}/unigram_counts"
-    _run(sums.writeStream.outputMode("update")
-         .foreachBatch(lambda batch, epoch_id: epochs.write_epoch(batch, log, epoch_id)),
-         f"{out}/_checkpoint")
+    keys = ["lang", "decade", "word"]
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        epochs.write_epoch(batch, log, epoch_id)
+        if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+            epochs.compact(epochs.read_log(spark, log, UNIGRAM_SCHEMA), log,
+                           lambda rows: epochs.latest_per_key(rows, keys))
+    _run(sums.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoint")
     return current_unigram_counts(spark, out)
 
 
@@ -126,11 +132,13 @@ class StreamingTopCollocations:
     """
 
     def __init__(self, spark: SparkSession, onegram_landing: str, twogram_landing: str,
-                 stop: DataFrame | None, out: str, k: int = TOP_K, files_per_batch: int = 4):
+                 stop: DataFrame | None, out: str, k: int = TOP_K, files_per_batch: int = 4,
+                 compact_every: int = 50):
         self.spark, self.out, self.k = spark, out.rstrip("/"), k
         self.stop = counting.prepare_stop_table(stop)
         self.onegram_landing, self.twogram_landing = onegram_landing, twogram_landing
         self.files_per_batch = files_per_batch
+        self.compact_every = compact_every
 
     def _counts(self, name: str, schema: str, keys: list[str], value: str) -> DataFrame:
         rows = epochs.read_log(self.spark, f"{self.out}/{name}", schema)
@@ -162,6 +170,21 @@ class StreamingTopCollocations:
                                              ("c12", "bigint"), ("c1", "bigint"), ("c2", "bigint"),
                                              ("n", "bigint"), ("llr", "double")]])
         epochs.write_epoch(top.unionByName(announce), f"{self.out}/top", epoch_id)
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the count logs (sums) and the top log (current groups) into snapshots."""
+        for name, schema, keys, value in (
+                ("unigram_counts", UNIGRAM_SCHEMA, ["lang", "decade", "word"], "c"),
+                ("bigram_counts", BIGRAM_SCHEMA, ["lang", "decade", "w1", "w2"], "c12")):
+            log = f"{self.out}/{name}"
+            epochs.compact(epochs.read_log(self.spark, log, schema), log,
+                           lambda rows, keys=keys, value=value:
+                           rows.groupBy(*keys).agg(F.sum(value).alias(value)))
+        log = f"{self.out}/top"
+        epochs.compact(epochs.read_log(self.spark, log, TOP_SCHEMA), log,
+                       lambda rows: epochs.latest_groups(rows, GROUP, "rank"))
 
     def run(self) -> DataFrame:
         def rows(landing: str, arity: int) -> DataFrame:

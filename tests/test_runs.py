@@ -89,3 +89,21 @@ def test_top_store_refreshes_touched_decades(spark, work_dir):
     extra = count_table(spark, [("filler", 2002, 1)], shard="late1")
     cleared = store.refresh(without_words.unionByName(extra), two, stop, ["late1"])
     assert {r.decade for r in cleared.collect()} == {199}
+
+
+def test_compacted_logs_read_the_same(spark, work_dir):
+    one, two, stop = _golden(spark)
+    l1 = _land(spark, _split(GOLDEN_ONEGRAMS), os.path.join(work_dir, "l1"))
+    l2 = _land(spark, _split(GOLDEN_TWOGRAMS), os.path.join(work_dir, "l2"))
+    want = CollocationPipeline(one, two, stop)
+    counts = jobs.stream_unigram_counts(spark, l1 + "/*", stop, os.path.join(work_dir, "u"),
+                                        files_per_batch=1, compact_every=1)
+    assert sorted(counts.collect()) == sorted(want.unigrams.collect())
+    top = jobs.StreamingTopCollocations(spark, l1 + "/*", l2 + "/*", stop,
+                                        os.path.join(work_dir, "t"), files_per_batch=1,
+                                        compact_every=1)
+    assert sorted(top.run().collect()) == sorted(want.top().collect())
+    top.compact()
+    assert sorted(top.current().collect()) == sorted(want.top().collect())
+    assert os.path.isdir(os.path.join(work_dir, "t", "top"))
+    assert any(name.startswith("snapshot=") for name in os.listdir(os.path.join(work_dir, "t", "top")))
