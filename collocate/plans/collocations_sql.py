@@ -217,3 +217,7 @@ EXPORT_COLLOCATIONS_TSV = PIPELINE + """
 SELECT lang, decade, rank, w1 || ' ' || w2 || chr(9) || CAST(decade AS VARCHAR) || chr(9)
        || printf('%.6f', llr) AS line
 FROM top"""
+
+# All dated rows of a language in one group: the decade is the constant 0.
+COLLOCATIONS_ALL_YEARS_POOLED = PIPELINE.replace("CAST(year // 10 AS INTEGER)", "0") + (
+    "SELECT lang, rank, w1, w2, c12, c1, c2, n, llr FROM top")

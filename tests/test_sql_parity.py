@@ -27,6 +27,7 @@ CASES = [
     (col.top_collocations_by_decade, col_sql.TOP_COLLOCATIONS_BY_DECADE),
     (col.top_collocations_one_language, col_sql.TOP_COLLOCATIONS_HEB),
     (col.collocation_stage_run, col_sql.TOP_COLLOCATIONS_BY_DECADE),
+    (col.collocations_all_years_pooled, col_sql.COLLOCATIONS_ALL_YEARS_POOLED),
     (col.ngrams_from_documents, col_sql.NGRAMS_FROM_DOCUMENTS),
     (col.top_collocations_from_documents, col_sql.TOP_COLLOCATIONS_FROM_DOCUMENTS),
     (col.parse_ngram_records, col_sql.PARSE_NGRAM_RECORDS),
