@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.operators import analytics, graph, quality, sketches
+from collocate.operators import analytics, graph, quality, significance, sketches
 from collocate.operators.counting import unigram_rows
 from collocate.plans.pipeline import CollocationPipeline
 from collocate.sources import tables
@@ -164,3 +164,9 @@ def approx_top_collocations(spark: SparkSession, base: str) -> DataFrame:
     of the candidate words only, for corpora too large to count exactly."""
     pipe = _pipe(spark, base)
     return sketches.approx_top_pairs(pipe.unigram_rows, pipe.bigram_rows)
+
+
+def pair_significance_after_correction(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of each decade significant at a 0.1% false discovery rate
+    (Benjamini-Hochberg), with p-values and the Bonferroni verdict."""
+    return significance.corrected_significance(_pipe(spark, base).ranked(), 0.001)
