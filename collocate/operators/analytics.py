@@ -161,3 +161,25 @@ def precision_against_labels(top: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("precision", F.try_divide(F.col("positive").cast("double"),
                                                   F.col("judged").cast("double"))))
 
+
+
+def word_trends(scores: DataFrame) -> DataFrame:
+    """How each word's best collocation score moves across decades.
+
+    Per (lang, word): the decades in which it is part of a scored pair (as
+    first or second word), the first and last of them, the decade of its
+    highest best score (earliest on ties) with that score, and the
+    least-squares slope of the per-decade best score on the decade (NULL with
+    fewer than two decades).  Both aggregations have a map-side phase, so a
+    word in millions of pairs is reduced in every task first.
+    """
+    sides = (scores.select("lang", "decade", F.col("w1").alias("word"), "llr")
+             .unionByName(scores.select("lang", "decade", F.col("w2").alias("word"), "llr")))
+    best = sides.groupBy("lang", "word", "decade").agg(F.max("llr").alias("best"))
+    return (best.groupBy("lang", "word")
+            .agg(F.count(F.lit(1)).cast("int").alias("decades"),
+                 F.min("decade").alias("first_decade"),
+                 F.max("decade").alias("last_decade"),
+                 F.max_by("decade", F.struct(F.col("best"), -F.col("decade"))).alias("best_decade"),
+                 F.max("best").alias("best_llr"),
+                 F.regr_slope("best", "decade").alias("slope")))

@@ -170,3 +170,9 @@ def pair_significance_after_correction(spark: SparkSession, base: str) -> DataFr
     """Pairs of each decade significant at a 0.1% false discovery rate
     (Benjamini-Hochberg), with p-values and the Bonferroni verdict."""
     return significance.corrected_significance(_pipe(spark, base).ranked(), 0.001)
+
+
+def collocation_trend_by_word(spark: SparkSession, base: str) -> DataFrame:
+    """Per word: in which decades it forms scored pairs, its strongest decade,
+    and the trend (least-squares slope) of its best score across decades."""
+    return analytics.word_trends(_pipe(spark, base).scores)

@@ -151,3 +151,20 @@ grp AS (SELECT lang, arity, shard, decade, g, count(*) AS rows, octet_length(enc
 SELECT lang, arity, CAST(sum(rows) AS BIGINT) AS rows_raw, CAST(sum(rows * bytes) AS BIGINT) AS bytes_raw,
        count(*) AS rows_local, CAST(sum(bytes) AS BIGINT) AS bytes_local
 FROM grp GROUP BY 1, 2"""
+
+COLLOCATION_TREND_BY_WORD = PIPELINE + """,
+sides AS (
+  SELECT lang, decade, w1 AS word, llr FROM scores
+  UNION ALL
+  SELECT lang, decade, w2 AS word, llr FROM scores
+),
+best AS (SELECT lang, word, decade, max(llr) AS best FROM sides GROUP BY 1, 2, 3),
+peak AS (
+  SELECT lang, word, decade AS best_decade FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang, word ORDER BY best DESC, decade) AS r
+    FROM best) WHERE r = 1
+)
+SELECT b.lang, b.word, CAST(count(*) AS INTEGER) AS decades, min(b.decade) AS first_decade,
+       max(b.decade) AS last_decade, any_value(p.best_decade) AS best_decade,
+       max(b.best) AS best_llr, regr_slope(b.best, b.decade) AS slope
+FROM best b JOIN peak p USING (lang, word) GROUP BY 1, 2"""

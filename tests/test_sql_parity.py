@@ -50,6 +50,7 @@ CASES = [
     (rep.ingest_quality_report, rep_sql.INGEST_QUALITY_REPORT),
     (rep.duplicate_rows_report, rep_sql.DUPLICATE_ROWS_REPORT),
     (rep.local_aggregation_profile, rep_sql.LOCAL_AGGREGATION_PROFILE),
+    (rep.collocation_trend_by_word, rep_sql.COLLOCATION_TREND_BY_WORD),
 ]
 
 
