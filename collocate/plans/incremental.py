@@ -1,11 +1,9 @@
 """Keeping stored results current as new count files land.
 
 ``PairCountStore`` folds newly landed 2-gram files into a stored table of
-pair counts per decade.  Every merge writes a new version of the table and
-then a ledger entry naming the files it applied; a version counts only once
-its ledger entry has committed, so a crash between the two writes leaves the
-previous version current and the same files are applied again into a fresh
-version.  Files already in the ledger are never applied twice.
+pair counts per decade.  Every merge appends the sums of its files and the
+names of those files in one committed write, so a crash leaves either both
+or neither; files already recorded are never applied twice.
 
 ``TopTableStore`` keeps the top pairs of every language and decade.  A
 refresh finds the (lang, decade) groups that new files touch, re-ranks only
@@ -29,7 +27,9 @@ from collocate.streaming import epochs
 
 PAIR_KEY = ["lang", "decade", "w1", "w2"]
 PAIR_COUNT_SCHEMA = "lang string, decade int, w1 string, w2 string, c12 bigint"
-LEDGER_SCHEMA = "shard string"
+# A merge writes its pair sums (shard NULL) and one row per applied file
+# (counts NULL) in the same write.
+MERGE_SCHEMA = "lang string, decade int, w1 string, w2 string, c12 bigint, shard string"
 TOP_SCHEMA = ("lang string, decade int, rank int, w1 string, w2 string, c12 bigint, "
               "c1 bigint, c2 bigint, n bigint, llr double")
 GROUP = ["lang", "decade"]
@@ -47,43 +47,65 @@ def pending_files(counts: DataFrame, applied: DataFrame) -> list[str]:
 
 
 class PairCountStore:
-    """A stored (lang, decade, w1, w2, c12) table merged file by file."""
+    """A stored (lang, decade, w1, w2, c12) table merged file by file.
+
+    The table is kept as an additive log: each merge appends only the sums of
+    its files (work in proportion to the new files, not to the table), in
+    one write together with the names of the files it applied, so counts and
+    ledger commit atomically.  Reading sums the newest snapshot and the
+    merges after it; every ``compact_every`` merges the log is folded into a
+    new snapshot, which keeps reads short.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, stop: DataFrame | None):
+    def __init__(self, spark: SparkSession, root: str, stop: DataFrame | None,
+                 compact_every: int = 16):
         self.spark, self.root = spark, root.rstrip("/")
         self.stop = counting.prepare_stop_table(stop)
-        self.ledger = f"{self.root}/ledger"
-        self.versions = f"{self.root}/versions"
+        self.log = f"{self.root}/merges"
+        self.compact_every = compact_every
 
-    def _ledger_rows(self) -> DataFrame:
-        return epochs.read_log(self.spark, self.ledger, LEDGER_SCHEMA)
+    def _rows(self) -> DataFrame:
+        return epochs.read_log(self.spark, self.log, MERGE_SCHEMA)
 
     def current_version(self) -> int | None:
-        versions = epochs.committed_epochs(self.spark, self.ledger)
-        return versions[-1] if versions else None
+        versions = epochs.committed_epochs(self.spark, self.log)
+        snapshot = epochs.latest_snapshot(self.spark, self.log)
+        if snapshot is not None:
+            versions = versions + [snapshot[0]]
+        return max(versions) if versions else None
 
     def applied(self) -> DataFrame:
-        """Files whose counts are in the current table."""
-        return self._ledger_rows().select("shard").distinct()
+        """Files whose counts are in the table."""
+        return self._rows().where(F.col("shard").isNotNull()).select("shard").distinct()
 
     def table(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            return self.spark.createDataFrame([], PAIR_COUNT_SCHEMA)
-        folder = epochs.committed_attempt(self.spark, self.versions, version)
-        return self.spark.read.schema(PAIR_COUNT_SCHEMA).parquet(folder)
+        counts = self._rows().where(F.col("shard").isNull())
+        return counts.groupBy(*PAIR_KEY).agg(F.sum("c12").alias("c12"))
 
     def merge(self, twograms: DataFrame, shards: Sequence[str]) -> None:
-        """Add the counting rows of files ``shards`` to the table (one new version)."""
+        """Append the summed counting rows of files ``shards`` (one new version)."""
         version = (self.current_version() or 0) + 1
         batch = twograms.where(F.col("shard").isin(list(shards)))
-        sums = counting.bigram_counts(batch, self.stop)
-        merged = (self.table().unionByName(sums)
-                  .groupBy(*PAIR_KEY).agg(F.sum("c12").alias("c12")))
-        if not epochs.epoch_committed(self.spark, self.versions, version):
-            epochs.write_epoch(merged, self.versions, version)
-        ledger = self.spark.createDataFrame([(s,) for s in shards], LEDGER_SCHEMA)
-        epochs.write_epoch(ledger, self.ledger, version)
+        sums = counting.bigram_counts(batch, self.stop).withColumn(
+            "shard", F.lit(None).cast("string"))
+        files = self.spark.createDataFrame(
+            [(None, None, None, None, None, s) for s in shards], MERGE_SCHEMA)
+        epochs.write_epoch(sums.unionByName(files), self.log, version)
+        if self.compact_every and version % self.compact_every == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all merges so far into one snapshot (sums plus applied files)."""
+        def fold(rows: DataFrame) -> DataFrame:
+            sums = (rows.where(F.col("shard").isNull()).groupBy(*PAIR_KEY)
+                    .agg(F.sum("c12").alias("c12"))
+                    .withColumn("shard", F.lit(None).cast("string")))
+            files = rows.where(F.col("shard").isNotNull()).select(
+                *[F.lit(None).cast(t).alias(c) for c, t in
+                  [("lang", "string"), ("decade", "int"), ("w1", "string"), ("w2", "string"),
+                   ("c12", "bigint")]], "shard").distinct()
+            return sums.unionByName(files)
+        epochs.compact(self._rows(), self.log, fold)
 
     def apply_pending(self, twograms: DataFrame, files_per_merge: int = 8) -> DataFrame:
         """Merge every file not yet applied, in load order, and return the table."""

@@ -67,13 +67,17 @@ def test_pair_store_applies_each_file_once(spark, work_dir):
     one, two, stop = _golden(spark)
     rows = [r for batch in _split(GOLDEN_TWOGRAMS) for r in batch]
     files = spark.createDataFrame(rows, COUNT_SCHEMA)
-    store = PairCountStore(spark, os.path.join(work_dir, "store"), stop)
+    store = PairCountStore(spark, os.path.join(work_dir, "store"), stop, compact_every=2)
     store.apply_pending(files.where(F.col("shard") == "s0"), files_per_merge=1)
     store.apply_pending(files, files_per_merge=1)
     store.apply_pending(files, files_per_merge=1)
     want = CollocationPipeline(one, two, stop).bigrams
     assert sorted(store.table().collect()) == sorted(want.collect())
     assert store.current_version() == 3
+    assert sorted(r.shard for r in store.applied().collect()) == ["s0", "s1", "s2"]
+    # A fresh store over the same folder (a restart) sees the same table.
+    again = PairCountStore(spark, os.path.join(work_dir, "store"), stop)
+    assert sorted(again.apply_pending(files).collect()) == sorted(want.collect())
 
 
 def test_top_store_refreshes_touched_decades(spark, work_dir):
