@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.operators.sizing import (
-    HOT_KEY_MIN_ROWS, hot_keys, lookup_join)
+    HOT_KEY_MIN_ROWS, broadcast_if_small, hot_keys, lookup_join)
 
 PAIR_KEY = ["lang", "decade", "w1", "w2"]
 STAT_COLS = ["lang", "decade", "w1", "w2", "c12", "c1", "c2", "n"]
@@ -50,15 +50,19 @@ def attach_second_word_count(pairs: DataFrame, unigrams: DataFrame,
     return lookup_join(pairs, lookup, keys, hot, spread_col="w1")
 
 
-def attach_decade_total(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+def attach_decade_total(pairs: DataFrame, totals: DataFrame, checked: bool = False) -> DataFrame:
     """Add n, the token total of the pair's own language and decade.
 
     The totals hold one row per language and decade.  Adaptive execution
     measures them once their stage has run and broadcasts them when they are
-    under the broadcast threshold, as they are for any real calendar; past it
-    the join stays a shuffle join.
+    under the broadcast threshold, as they are for any real calendar.  With
+    ``checked`` the totals are counted first (cheap when they come from saved
+    word counts) and broadcast when small.
     """
-    return pairs.join(totals.select("lang", "decade", "n"), ["lang", "decade"], "left")
+    small = totals.select("lang", "decade", "n")
+    if checked:
+        small = broadcast_if_small(small)
+    return pairs.join(small, ["lang", "decade"], "left")
 
 
 def pair_decade_totals(bigrams: DataFrame, unigrams: DataFrame, totals: DataFrame,

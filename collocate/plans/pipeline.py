@@ -26,11 +26,13 @@ RESULT_SCHEMA = ("lang string, decade int, rank int, w1 string, w2 string, c12 b
 TOP_K = 100
 
 
+def _adaptive(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+
+
 def _auto_hot_rows(spark: SparkSession) -> int | None:
-    conf = spark.conf
-    adaptive = conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-    skew = conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
-    return None if adaptive and skew else HOT_KEY_MIN_ROWS
+    skew = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    return None if _adaptive(spark) and skew else HOT_KEY_MIN_ROWS
 
 
 class CollocationPipeline:
@@ -65,7 +67,12 @@ class CollocationPipeline:
         self._bigram_counts = bigram_counts
         self.hot_min_rows = (_auto_hot_rows(self.spark) if hot_min_rows == "auto"
                              else hot_min_rows)
-        self.materialize_unigrams = materialize_unigrams
+        # Without adaptive execution nothing measures the decade totals at run
+        # time, so the word counts are saved and the totals counted before
+        # they are broadcast; a shuffle join on (lang, decade) would send a
+        # whole decade of pairs to one task.
+        self.check_totals = not _adaptive(self.spark)
+        self.materialize_unigrams = materialize_unigrams or self.check_totals
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str, **kwargs) -> "CollocationPipeline":
@@ -120,7 +127,8 @@ class CollocationPipeline:
     @cached_property
     def stats(self) -> DataFrame:
         """Every pair with c1, c2, n attached (NULL where missing)."""
-        return joins.attach_decade_total(self.with_c2, self.totals).select(*joins.STAT_COLS)
+        return joins.attach_decade_total(self.with_c2, self.totals,
+                                         checked=self.check_totals).select(*joins.STAT_COLS)
 
     @cached_property
     def complete(self) -> DataFrame:

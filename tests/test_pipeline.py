@@ -102,3 +102,14 @@ def test_salting_switches_on_without_adaptive_skew_handling(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     assert golden(spark).hot_min_rows is None
+
+
+def test_without_adaptive_execution_totals_are_broadcast_after_a_check(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pipe = golden(spark)
+        assert pipe.check_totals and pipe.materialize_unigrams and pipe.hot_min_rows
+        rows = pipe.top().orderBy("decade", "rank").collect()
+        assert [(r.decade, r.rank, r.w1, r.w2) for r in rows] == [t[:4] for t in GOLDEN_TOP]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
