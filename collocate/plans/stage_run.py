@@ -90,8 +90,10 @@ class StageRun:
                 t("bigram_decade_counts"), t("unigram_decade_counts"), None),
             "pair_second_word_counts": lambda: joins.attach_second_word_count(
                 t("pair_first_word_counts"), t("unigram_decade_counts"), None),
+            # The totals are a saved table here, so counting them is cheap.
             "pair_decade_totals": lambda: joins.attach_decade_total(
-                t("pair_second_word_counts"), t("decade_token_totals")).select(*joins.STAT_COLS),
+                t("pair_second_word_counts"), t("decade_token_totals"),
+                checked=True).select(*joins.STAT_COLS),
             "pair_llr_scores": lambda: scoring.score_pairs(
                 joins.complete_pairs(t("pair_decade_totals"))),
             "top_collocations_by_decade": lambda: ranking.top_pairs_per_decade(
