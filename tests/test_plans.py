@@ -29,3 +29,16 @@ def test_one_language_filter_reaches_the_scan(spark, sf001):
     plan = _plan(one_language_pipeline(spark, sf001, "heb").top())
     scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert scans and all("EqualTo(lang,heb)" in line for line in scans)
+
+
+def test_document_counting_plan(spark, sf001):
+    from collocate.sources import documents, tables
+    docs = tables.read_documents(spark, sf001)
+    rows = documents.token_positions(
+        documents.segment_token_arrays(docs).select("lang", "year", "tokens"), "lang", "year")
+    counted = rows.groupBy("lang", "year", "arity", "w1", "w2").count()
+    plan = _plan(counted)
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    # A partial aggregation before the shuffle and a final one after it.
+    assert plan.count("HashAggregate (") >= 2 and "Generate" in plan
+    assert "ReadSchema: struct<doc_id:bigint,text:string,lang:string>" in plan
