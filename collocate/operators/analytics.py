@@ -183,3 +183,27 @@ def word_trends(scores: DataFrame) -> DataFrame:
                  F.max_by("decade", F.struct(F.col("best"), -F.col("decade"))).alias("best_decade"),
                  F.max("best").alias("best_llr"),
                  F.regr_slope("best", "decade").alias("slope")))
+
+
+def context_shift(partners: DataFrame) -> DataFrame:
+    """How much a first word's best partners change from one decade to the next.
+
+    ``partners`` holds (lang, decade, w1, w2) rows of each word's top partner
+    list (see ``partner_top``).  One row per (lang, w1, decade d) whose word
+    has a list in d and in d - 1: list sizes, shared partners and their
+    Jaccard overlap.  The lists are bounded (k per word and decade), so the
+    joins only ever match small groups.
+    """
+    lists = partners.select("lang", "decade", "w1", "w2")
+    sizes = lists.groupBy("lang", "decade", "w1").agg(F.count(F.lit(1)).cast("int").alias("partners"))
+    before = sizes.select("lang", (F.col("decade") + 1).alias("decade"), "w1",
+                          F.col("partners").alias("prev_partners"))
+    shared = (lists.join(lists.select("lang", (F.col("decade") + 1).alias("decade"), "w1", "w2"),
+                         ["lang", "decade", "w1", "w2"])
+              .groupBy("lang", "decade", "w1").agg(F.count(F.lit(1)).cast("int").alias("shared")))
+    both = (sizes.join(before, ["lang", "decade", "w1"])
+            .join(shared, ["lang", "decade", "w1"], "left")
+            .withColumn("shared", F.coalesce("shared", F.lit(0))))
+    union = F.col("partners") + F.col("prev_partners") - F.col("shared")
+    return both.select("lang", "w1", "decade", "prev_partners", "partners", "shared",
+                       (F.col("shared").cast("double") / union.cast("double")).alias("jaccard"))

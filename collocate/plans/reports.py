@@ -176,3 +176,10 @@ def collocation_trend_by_word(spark: SparkSession, base: str) -> DataFrame:
     """Per word: in which decades it forms scored pairs, its strongest decade,
     and the trend (least-squares slope) of its best score across decades."""
     return analytics.word_trends(_pipe(spark, base).scores)
+
+
+def collocation_context_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Per first word and decade: overlap of its ten best partners with the
+    previous decade's (Jaccard), to find words whose neighbours change."""
+    partners = analytics.partner_top(_pipe(spark, base).scores, 10)
+    return analytics.context_shift(partners)

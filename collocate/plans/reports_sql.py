@@ -168,3 +168,23 @@ SELECT b.lang, b.word, CAST(count(*) AS INTEGER) AS decades, min(b.decade) AS fi
        max(b.decade) AS last_decade, any_value(p.best_decade) AS best_decade,
        max(b.best) AS best_llr, regr_slope(b.best, b.decade) AS slope
 FROM best b JOIN peak p USING (lang, word) GROUP BY 1, 2"""
+
+COLLOCATION_CONTEXT_SHIFT = PIPELINE + """,
+partners AS (
+  SELECT lang, decade, w1, w2 FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang, decade, w1
+           ORDER BY round(llr, 6) DESC, w2) AS r FROM scores)
+  WHERE r <= 10
+),
+sizes AS (SELECT lang, decade, w1, count(*) AS partners FROM partners GROUP BY 1, 2, 3),
+shared AS (
+  SELECT a.lang, a.decade, a.w1, count(*) AS shared
+  FROM partners a JOIN partners b
+    ON b.lang = a.lang AND b.decade = a.decade - 1 AND b.w1 = a.w1 AND b.w2 = a.w2
+  GROUP BY 1, 2, 3
+)
+SELECT s.lang, s.w1, s.decade, CAST(p.partners AS INTEGER) AS prev_partners,
+       CAST(s.partners AS INTEGER) AS partners, CAST(coalesce(x.shared, 0) AS INTEGER) AS shared,
+       coalesce(x.shared, 0)::DOUBLE / (s.partners + p.partners - coalesce(x.shared, 0)) AS jaccard
+FROM sizes s JOIN sizes p ON p.lang = s.lang AND p.decade = s.decade - 1 AND p.w1 = s.w1
+LEFT JOIN shared x ON x.lang = s.lang AND x.decade = s.decade AND x.w1 = s.w1"""

@@ -51,6 +51,7 @@ CASES = [
     (rep.duplicate_rows_report, rep_sql.DUPLICATE_ROWS_REPORT),
     (rep.local_aggregation_profile, rep_sql.LOCAL_AGGREGATION_PROFILE),
     (rep.collocation_trend_by_word, rep_sql.COLLOCATION_TREND_BY_WORD),
+    (rep.collocation_context_shift, rep_sql.COLLOCATION_CONTEXT_SHIFT),
 ]
 
 
