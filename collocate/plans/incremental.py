@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collocate.functions.text import decade_of
 from collocate.operators import counting
 from collocate.plans.pipeline import RESULT_COLS, TOP_K, CollocationPipeline
 from collocate.streaming import epochs
@@ -146,7 +147,7 @@ class TopTableStore:
         marks = F.broadcast(touched)
 
         def only_touched(counts: DataFrame) -> DataFrame:
-            with_decade = counts.withColumn("_decade", (F.col("year") / 10).cast("int"))
+            with_decade = counts.withColumn("_decade", decade_of("year"))
             return (with_decade.join(marks.withColumnRenamed("decade", "_decade"),
                                      ["lang", "_decade"], "left_semi").drop("_decade"))
         pipe = CollocationPipeline(only_touched(onegrams), only_touched(twograms), stop)
