@@ -119,12 +119,21 @@ class PairCountStore:
 class TopTableStore:
     """A stored top-k table per (lang, decade), refreshed group by group."""
 
-    def __init__(self, spark: SparkSession, root: str, k: int = TOP_K):
+    def __init__(self, spark: SparkSession, root: str, k: int = TOP_K,
+                 compact_every: int = 16):
         self.spark, self.root, self.k = spark, root.rstrip("/"), k
         self.log = f"{self.root}/groups"
+        self.compact_every = compact_every
 
     def _next_epoch(self) -> int:
-        return 1 + max(epochs.committed_epochs(self.spark, self.log) or [0])
+        snapshot = epochs.latest_snapshot(self.spark, self.log)
+        done = epochs.committed_epochs(self.spark, self.log) + ([snapshot[0]] if snapshot else [])
+        return 1 + max(done or [0])
+
+    def compact(self) -> None:
+        """Fold all replacements so far into one snapshot of the current groups."""
+        epochs.compact(epochs.read_log(self.spark, self.log, TOP_SCHEMA), self.log,
+                       lambda rows: epochs.latest_groups(rows, GROUP, "rank"))
 
     def table(self) -> DataFrame:
         rows = epochs.read_log(self.spark, self.log, TOP_SCHEMA)
@@ -157,5 +166,8 @@ class TopTableStore:
                                              ("c12", "bigint"), ("c1", "bigint"),
                                              ("c2", "bigint"), ("n", "bigint"),
                                              ("llr", "double")]])
-        epochs.write_epoch(top.unionByName(announce), self.log, self._next_epoch())
+        epoch = self._next_epoch()
+        epochs.write_epoch(top.unionByName(announce), self.log, epoch)
+        if self.compact_every and epoch % self.compact_every == 0:
+            self.compact()
         return self.table()

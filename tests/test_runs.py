@@ -82,7 +82,7 @@ def test_pair_store_applies_each_file_once(spark, work_dir):
 
 def test_top_store_refreshes_touched_decades(spark, work_dir):
     one, two, stop = _golden(spark)
-    store = TopTableStore(spark, os.path.join(work_dir, "top"))
+    store = TopTableStore(spark, os.path.join(work_dir, "top"), compact_every=2)
     early = two.where(F.col("year") < 2000)
     store.refresh(one, early, stop)
     late = count_table(spark, [("new york", 2005, 5)], shard="late")
