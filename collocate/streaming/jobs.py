@@ -155,8 +155,8 @@ class StreamingTopCollocations:
         touched = batch.select(*GROUP).distinct()
         epochs.write_epoch(uni, f"{self.out}/unigram_counts", epoch_id)
         epochs.write_epoch(bi, f"{self.out}/bigram_counts", epoch_id)
-        batch.unpersist()
         if epochs.epoch_committed(self.spark, f"{self.out}/top", epoch_id):
+            batch.unpersist()
             return
         unigrams = self._counts("unigram_counts", UNIGRAM_SCHEMA,
                                 ["lang", "decade", "word"], "c").join(touched, GROUP, "left_semi")
@@ -170,6 +170,7 @@ class StreamingTopCollocations:
                                              ("c12", "bigint"), ("c1", "bigint"), ("c2", "bigint"),
                                              ("n", "bigint"), ("llr", "double")]])
         epochs.write_epoch(top.unionByName(announce), f"{self.out}/top", epoch_id)
+        batch.unpersist()
         if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
             self.compact()
 
