@@ -207,3 +207,36 @@ def context_shift(partners: DataFrame) -> DataFrame:
     union = F.col("partners") + F.col("prev_partners") - F.col("shared")
     return both.select("lang", "w1", "decade", "prev_partners", "partners", "shared",
                        (F.col("shared").cast("double") / union.cast("double")).alias("jaccard"))
+
+
+def bursts(bigrams: DataFrame, k: int = 100) -> DataFrame:
+    """Pairs whose share of a decade's pair tokens jumps against the decade before.
+
+    For a pair with count a in decade d and b in d - 1 (0 when absent), and
+    pair-token totals P_d and P_(d-1), the jump is scored with the same G²
+    test as collocations, on the table (a, b; P_d - a, P_(d-1) - b): does
+    the pair take a larger share of the text in d than in d - 1?  Only
+    rising pairs of decades whose previous decade has pairs are scored; the
+    ``k`` strongest per (lang, decade) are kept, ordered like collocations.
+    """
+    from collocate.functions.score import llr_score, valid_table
+
+    totals = bigrams.groupBy(*GROUP).agg(F.sum("c12").alias("pairs"))
+    previous = bigrams.select("lang", (F.col("decade") + 1).alias("decade"), "w1", "w2",
+                              F.col("c12").alias("prev_c12"))
+    prev_totals = totals.select("lang", (F.col("decade") + 1).alias("decade"),
+                                F.col("pairs").alias("prev_pairs"))
+    table = (bigrams.join(previous, [*GROUP, "w1", "w2"], "left")
+             .withColumn("prev_c12", F.coalesce("prev_c12", F.lit(0)).cast("bigint"))
+             .join(totals, GROUP).join(prev_totals, GROUP))
+    rising = table.where(F.col("c12").cast("double") * F.col("prev_pairs").cast("double")
+                         > F.col("prev_c12").cast("double") * F.col("pairs").cast("double"))
+    cells = rising.select(
+        "lang", "decade", "w1", "w2", "c12", "prev_c12", "pairs", "prev_pairs",
+        F.col("c12").alias("k_c12"), (F.col("c12") + F.col("prev_c12")).alias("k_c1"),
+        F.col("pairs").alias("k_c2"), (F.col("pairs") + F.col("prev_pairs")).alias("k_n"))
+    scored = (cells.where(valid_table("k_c12", "k_c1", "k_c2", "k_n"))
+              .withColumn("burst", llr_score("k_c12", "k_c1", "k_c2", "k_n")))
+    ranked = top_k(scored, GROUP, [ranking_score("burst").desc(), F.col("w1"), F.col("w2")], k)
+    return ranked.select("lang", "decade", "rank", "w1", "w2", "c12", "prev_c12", "pairs",
+                         "prev_pairs", "burst")

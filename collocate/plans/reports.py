@@ -183,3 +183,9 @@ def collocation_context_shift(spark: SparkSession, base: str) -> DataFrame:
     previous decade's (Jaccard), to find words whose neighbours change."""
     partners = analytics.partner_top(_pipe(spark, base).scores, 10)
     return analytics.context_shift(partners)
+
+
+def collocation_burst_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 pairs per language and decade whose share of the text rises
+    most strongly over the previous decade (G² of the two decades' counts)."""
+    return analytics.bursts(_pipe(spark, base).bigrams, 100)

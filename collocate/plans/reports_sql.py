@@ -1,6 +1,6 @@
 """Plain SQL statements of what the report jobs return (for cross-checks)."""
 
-from collocate.plans.collocations_sql import BI, PIPELINE, STOP, UNI
+from collocate.plans.collocations_sql import BI, PIPELINE, STATS, STOP, UNI
 
 
 COLLOCATION_RANK_HISTORY = PIPELINE + """
@@ -188,3 +188,29 @@ SELECT s.lang, s.w1, s.decade, CAST(p.partners AS INTEGER) AS prev_partners,
        coalesce(x.shared, 0)::DOUBLE / (s.partners + p.partners - coalesce(x.shared, 0)) AS jaccard
 FROM sizes s JOIN sizes p ON p.lang = s.lang AND p.decade = s.decade - 1 AND p.w1 = s.w1
 LEFT JOIN shared x ON x.lang = s.lang AND x.decade = s.decade AND x.w1 = s.w1"""
+
+# The G² cells and terms of the collocation statement, read from the burst table.
+_SCORE_TERMS = STATS[STATS.index("cells AS ("):STATS.index("ranked AS (")].rstrip().rstrip(
+    ",").replace("FROM complete", "FROM cand")
+
+COLLOCATION_BURST_BY_DECADE = "WITH" + STOP + "," + BI + """,
+pt AS (SELECT lang, decade, CAST(sum(c12) AS BIGINT) AS pairs FROM bi GROUP BY 1, 2),
+joined AS (
+  SELECT b.lang, b.decade, b.w1, b.w2, b.c12, coalesce(p.c12, 0) AS prev_c12,
+         t.pairs, q.pairs AS prev_pairs
+  FROM bi b
+  LEFT JOIN bi p ON p.lang = b.lang AND p.decade = b.decade - 1 AND p.w1 = b.w1 AND p.w2 = b.w2
+  JOIN pt t ON t.lang = b.lang AND t.decade = b.decade
+  JOIN pt q ON q.lang = b.lang AND q.decade = b.decade - 1
+),
+cand AS (
+  SELECT lang, decade, w1, w2, c12 AS kc, prev_c12, pairs, prev_pairs,
+         c12, c12 + prev_c12 AS c1, pairs AS c2, pairs + prev_pairs AS n
+  FROM joined WHERE c12::DOUBLE * prev_pairs > prev_c12::DOUBLE * pairs
+),
+""" + _SCORE_TERMS.replace("SELECT lang, decade, w1, w2, c12, c1, c2, n,\n    greatest",
+                          "SELECT lang, decade, w1, w2, c12, c1, c2, n, prev_c12, pairs, prev_pairs,\n    greatest") + """
+SELECT lang, decade, rank, w1, w2, c12, prev_c12, pairs, prev_pairs, llr AS burst FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY lang, decade
+         ORDER BY round(llr, 6) DESC, w1, w2) AS INTEGER) AS rank FROM scores)
+WHERE rank <= 100"""

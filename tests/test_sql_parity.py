@@ -52,6 +52,7 @@ CASES = [
     (rep.local_aggregation_profile, rep_sql.LOCAL_AGGREGATION_PROFILE),
     (rep.collocation_trend_by_word, rep_sql.COLLOCATION_TREND_BY_WORD),
     (rep.collocation_context_shift, rep_sql.COLLOCATION_CONTEXT_SHIFT),
+    (rep.collocation_burst_by_decade, rep_sql.COLLOCATION_BURST_BY_DECADE),
 ]
 
 
