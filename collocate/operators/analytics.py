@@ -240,3 +240,21 @@ def bursts(bigrams: DataFrame, k: int = 100) -> DataFrame:
     ranked = top_k(scored, GROUP, [ranking_score("burst").desc(), F.col("w1"), F.col("w2")], k)
     return ranked.select("lang", "decade", "rank", "w1", "w2", "c12", "prev_c12", "pairs",
                          "prev_pairs", "burst")
+
+
+def lifecycle(history: DataFrame) -> DataFrame:
+    """When each top pair first scores, enters the top list, peaks and fades.
+
+    ``history`` is ``rank_history`` output (every scored decade of each pair
+    that reaches some top list, with ``in_top``).  One row per pair: first
+    and last scored decade, first and last decade in the top list, and the
+    decade of its best score (rounded to 6 places; earliest on ties).
+    """
+    top_decade = F.when(F.col("in_top"), F.col("decade"))
+    return (history.groupBy(*PAIR)
+            .agg(F.min("decade").alias("first_scored"),
+                 F.min(top_decade).alias("first_top"),
+                 F.max_by("decade", F.struct(ranking_score(), -F.col("decade"))).alias("peak_decade"),
+                 F.max("llr").alias("peak_llr"),
+                 F.max(top_decade).alias("last_top"),
+                 F.max("decade").alias("last_scored")))

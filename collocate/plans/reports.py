@@ -189,3 +189,10 @@ def collocation_burst_by_decade(spark: SparkSession, base: str) -> DataFrame:
     """The 100 pairs per language and decade whose share of the text rises
     most strongly over the previous decade (G² of the two decades' counts)."""
     return analytics.bursts(_pipe(spark, base).bigrams, 100)
+
+
+def collocation_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Per top pair: the decade it first scores, enters the top 100, peaks,
+    last reaches the top 100 and last scores."""
+    pipe = _pipe(spark, base)
+    return analytics.lifecycle(analytics.rank_history(pipe.top_from_ranked(), pipe.ranked()))

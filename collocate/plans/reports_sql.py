@@ -214,3 +214,19 @@ SELECT lang, decade, rank, w1, w2, c12, prev_c12, pairs, prev_pairs, llr AS burs
   SELECT *, CAST(row_number() OVER (PARTITION BY lang, decade
          ORDER BY round(llr, 6) DESC, w1, w2) AS INTEGER) AS rank FROM scores)
 WHERE rank <= 100"""
+
+COLLOCATION_LIFECYCLE = PIPELINE + """,
+hist AS (
+  SELECT r.lang, r.w1, r.w2, r.decade, r.llr, r.rank <= 100 AS in_top FROM ranked r
+  WHERE EXISTS (SELECT 1 FROM top t WHERE t.lang = r.lang AND t.w1 = r.w1 AND t.w2 = r.w2)
+),
+peak AS (
+  SELECT lang, w1, w2, decade AS peak_decade FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang, w1, w2 ORDER BY round(llr, 6) DESC, decade) AS p
+    FROM hist) WHERE p = 1
+)
+SELECT h.lang, h.w1, h.w2, min(h.decade) AS first_scored,
+       min(h.decade) FILTER (WHERE h.in_top) AS first_top, any_value(k.peak_decade) AS peak_decade,
+       max(h.llr) AS peak_llr, max(h.decade) FILTER (WHERE h.in_top) AS last_top,
+       max(h.decade) AS last_scored
+FROM hist h JOIN peak k USING (lang, w1, w2) GROUP BY 1, 2, 3"""

@@ -53,6 +53,7 @@ CASES = [
     (rep.collocation_trend_by_word, rep_sql.COLLOCATION_TREND_BY_WORD),
     (rep.collocation_context_shift, rep_sql.COLLOCATION_CONTEXT_SHIFT),
     (rep.collocation_burst_by_decade, rep_sql.COLLOCATION_BURST_BY_DECADE),
+    (rep.collocation_lifecycle, rep_sql.COLLOCATION_LIFECYCLE),
 ]
 
 
