@@ -113,3 +113,13 @@ def test_without_adaptive_execution_totals_are_broadcast_after_a_check(spark):
         assert [(r.decade, r.rank, r.w1, r.w2) for r in rows] == [t[:4] for t in GOLDEN_TOP]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_stop_list_files(spark, work_dir):
+    import os
+    from collocate.sources.stopwords import load_stop_list_files
+    path = os.path.join(work_dir, "eng.txt")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(" the\nthe\t\r\n\nof  \nOf\n")
+    got = sorted((r.lang, r.word) for r in load_stop_list_files(spark, {"eng": path}).collect())
+    assert got == [("eng", "Of"), ("eng", "of"), ("eng", "the")]
