@@ -26,6 +26,8 @@ TRAINING_ROWS = 20_000
 #: Words that a model weighs: those whose presence depends most on the label.
 WORDS = 256
 FOLDS = 3
+#: The first bytes of a word, which stand for its stem.
+STEM_BYTES = 5
 #: Strength of the pull of the weights towards zero.
 PENALTY = 1.0
 #: A text is toxic from this probability on.
@@ -37,11 +39,15 @@ LOWER[65:91] += 32
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of the texts (letters A-Z in either case), and its text's place."""
+    """A hash for each word of the texts (letters A-Z in either case) and one for each
+    word's stem, and their text's place.  A stem covers word forms not seen in training."""
     data, texts = text_bytes(column)
     starts, ends, before = find_words(data, texts, LETTERS)
-    hashes = range_hashes(running_sums(SYMBOLS[LOWER[data]]), starts, ends)
-    return hashes, np.repeat(np.arange(len(texts) - 1), np.diff(before))
+    sums = running_sums(SYMBOLS[LOWER[data]])
+    words = range_hashes(sums, starts, ends)
+    stems = range_hashes(sums, starts, np.minimum(ends, starts + STEM_BYTES)) + np.uint64(1)
+    return (np.stack([words, stems], axis=1).ravel(),
+            np.repeat(np.arange(len(texts) - 1), 2 * np.diff(before)))
 
 
 def presence(vocabulary: np.ndarray, hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
