@@ -9,6 +9,7 @@ windows mostly share their anchor: such a run of windows is a *segment*.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,6 +111,11 @@ class Unit:
         starts, ends, before = find_words(data, texts, self.word_bytes)
         return data, range_hashes(running_sums(SYMBOLS[data]), starts, ends), before, starts, ends
 
+    def symbols(self, text: bytes) -> int:
+        """The number of symbols in a stretch of text."""
+        return len(text) if self.word_bytes is None else len(
+            find_words(np.frombuffer(text, np.uint8), np.zeros(1, np.int64), self.word_bytes)[0])
+
 
 def _cut(found: Segments, symbols: np.ndarray, window: int) -> Segments:
     """Cut segments into pieces of at most PIECE windows, at fixed distances from the
@@ -220,8 +226,14 @@ def repeated_spans(docs: DataFrame, unit: Unit, compare) -> DataFrame:
             yield compared(pending)
 
     def compared(pending):
-        spans = compare([p[2] for p in pending], [p[3] for p in pending])
-        rows = [(p[0], p[1], s) for p, s in zip(pending, spans) if len(s)]
+        # Segments of a key that has no other one repeat as a whole or not at all.
+        several = Counter(p[0] for p in pending)
+        alone = [p for p in pending if several[p[0]] == 1]
+        pending = [p for p in pending if several[p[0]] > 1]
+        rows = [(p[0], p[1], [(0, unit.symbols(p[2]))]) for p in alone if p[3]]
+        if pending:
+            spans = compare([p[2] for p in pending], [p[3] for p in pending])
+            rows += [(p[0], p[1], s) for p, s in zip(pending, spans) if len(s)]
         return record_batch({"key": [r[0] for r in rows], "content": [r[1] for r in rows],
                              "spans": [[{"a": a, "b": b} for a, b in r[2]] for r in rows]},
                             {"key": pa.int64(), "content": pa.int64(), "spans": SPANS})
