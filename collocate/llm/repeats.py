@@ -133,6 +133,23 @@ def _cut(found: Segments, symbols: np.ndarray, window: int) -> Segments:
                     range_hashes(sums, start, end - 1 + window))
 
 
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each slot of the filter that has one of the keys."""
+    slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+    words = (keys.select(F.shiftright(slot, 6).alias("word"),
+                         slot.bitwiseAND(63).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)  # as many rows as the filter has words, at most
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the filter may have each key; it has all that were put in."""
+    slot = keys & np.uint64((1 << FILTER_BITS) - 1)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)) > 0
+
+
 def _repeated_anchors(docs: DataFrame, unit: Unit) -> tuple[np.ndarray, np.ndarray]:
     """A bit for each slot of the filter that a repeated anchor has, and the sorted
     keys of hot anchors with many different surroundings."""
@@ -152,15 +169,10 @@ def _repeated_anchors(docs: DataFrame, unit: Unit) -> tuple[np.ndarray, np.ndarr
      .agg(F.sum("n").alias("n"), F.bit_or("around").alias("around")).where("n > 1")
      .write.parquet(path))
     keys = docs.sparkSession.read.parquet(path)
-    slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = (keys.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(63).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)  # as many rows as the filter has words, at most
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     total = keys.agg(F.sum("n")).first()[0] or 0
     hot = (keys.where((F.col("n") >= max(HOT_ROWS, int(total * HOT_SHARE)))
                       & (F.bit_count("around") >= 48)).select("key").toArrow())
-    return bits.view(np.uint64), np.sort(hot["key"].to_numpy().view(np.uint64))
+    return key_filter(keys), np.sort(hot["key"].to_numpy().view(np.uint64))
 
 
 def repeated_spans(docs: DataFrame, unit: Unit, compare) -> DataFrame:
@@ -180,8 +192,7 @@ def repeated_spans(docs: DataFrame, unit: Unit, compare) -> DataFrame:
         for part in slices(batches, SLICE_BYTES):
             data, symbols, texts, starts, ends = unit.split(part["text"])
             found = find_segments(symbols, texts, unit.window, unit.anchor)
-            slot = found.key & np.uint64((1 << FILTER_BITS) - 1)
-            found = found[(repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)) > 0]
+            found = found[in_filter(repeated, found.key)]
             is_hot = np.isin(found.key, hot)
             groups = [found[~is_hot]]
             if is_hot.any():

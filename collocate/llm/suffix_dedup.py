@@ -17,6 +17,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from collocate.llm.repeats import Unit, covered, numbered, repeated_spans, runs_of
 from collocate.llm.text import read_table, record_batch, slices
@@ -174,16 +175,11 @@ def repeated_windows(texts: list[bytes], repeated: list[bool], length: int) -> l
             for a, n, again in zip(starts.tolist(), sizes.tolist(), repeated)]
 
 
-def _apply(docs: DataFrame, length: int, schema, finish) -> DataFrame:
-    rows = numbered(docs)
-    spans = repeated_spans(rows, Unit(length, min(ANCHOR, length)),
+def _with_spans(docs: DataFrame, rows: DataFrame, length: int) -> DataFrame:
+    """``rows`` (a table of ``docs`` with row numbers) with the repeated spans of each text."""
+    spans = repeated_spans(numbered(docs), Unit(length, min(ANCHOR, length)),
                            lambda texts, repeated: repeated_windows(texts, repeated, length))
-
-    def run(batches):
-        for part in slices(batches):
-            yield finish(part)
-
-    return rows.join(spans, "_row", "left").mapInArrow(run, schema)
+    return rows.join(spans, "_row", "left")
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -196,21 +192,52 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kept_sha256 of the rest.  NULL counts as the empty text; other columns are
     not read.
     """
-    def finish(part):
-        out = {"doc_id": part["doc_id"], "n_bytes": [], "n_removed": [], "n_spans": [],
-               "kept_sha256": []}
-        for i, text in enumerate(part["text"].cast(pa.binary()).to_pylist()):
-            data = np.frombuffer(text, np.uint8)
-            gone, runs = covered(part["spans"], i, len(data))
-            for name, value in (("n_bytes", len(data)), ("n_removed", int(gone.sum())),
-                                ("n_spans", runs),
-                                ("kept_sha256", hashlib.sha256(data[~gone]).hexdigest())):
-                out[name].append(value)
-        return record_batch(out, {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(),
-                                  "n_spans": pa.int64(), "kept_sha256": pa.string()})
-
-    return _apply(docs, length, "doc_id long, n_bytes long, n_removed long, n_spans long, "
-                                "kept_sha256 string", finish)
+    def run(batches):
+        for part in slices(batches):
+            out = {"doc_id": part["doc_id"], "n_bytes": [], "n_removed": [], "n_spans": [],
+                   "kept_sha256": []}
+            for i, text in enumerate(part["text"].cast(pa.binary()).to_pylist()):
+                data = np.frombuffer(text, np.uint8)
+                gone, runs = covered(part["spans"], i, len(data))
+                for name, value in (("n_bytes", len(data)), ("n_removed", int(gone.sum())),
+                                    ("n_spans", runs),
+                                    ("kept_sha256", hashlib.sha256(data[~gone]).hexdigest())):
+                    out[name].append(value)
+            yield record_batch(out, {"doc_id": pa.int64(), "n_bytes": pa.int64(),
+                                     "n_removed": pa.int64(), "n_spans": pa.int64(),
+                                     "kept_sha256": pa.string()})
+
+    return _with_spans(docs, numbered(docs), length).mapInArrow(
+        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose texts have lost their repeated strings.
+
+    Characters go only as a whole.  An ``n_chars`` column is brought up to date.
+    NULL texts stay NULL; a text that repeats altogether becomes empty.
+    """
+    schema = docs.schema
+
+    def run(batches):
+        for part in slices(batches):
+            texts = []
+            for i, text in enumerate(part["text"].to_pylist()):
+                gone, runs = covered(part["spans"], i, len((text or "").encode()))
+                if runs:
+                    data = np.frombuffer(text.encode(), np.uint8)
+                    first = np.flatnonzero((data & 0xC0) != 0x80)  # where characters start
+                    kept = ~np.logical_and.reduceat(gone, first)
+                    text = data[np.repeat(kept, np.diff(np.append(first, len(data))))].tobytes().decode()
+                texts.append(text)
+            columns = {name: part[name] for name in schema.names} | {"text": pa.array(texts, pa.string())}
+            if "n_chars" in columns:
+                columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts],
+                                              part["n_chars"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    return _with_spans(docs, rows, length).mapInArrow(run, schema)
 
 
 def deduplicate_strings(spark: SparkSession, base: str) -> DataFrame:
