@@ -22,7 +22,9 @@ from collocate.llm.text import id_and_text, read_table, record_batch, slices
 #: The label columns in the order of the chain; the last one decides.
 CATEGORIES = ("quality", "toxic")
 #: Labelled texts that the models are fitted on, chosen by a hash of doc_id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
+#: Words in fewer of those texts are not looked at.
+FEWEST = 3
 #: Words that a model weighs: those whose presence depends most on the label.
 WORDS = 256
 FOLDS = 3
@@ -64,20 +66,21 @@ def _probability(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _telling_words(hashes: np.ndarray, text: np.ndarray, label: np.ndarray,
+def _telling_words(words: np.ndarray, place: np.ndarray, text: np.ndarray, label: np.ndarray,
                    rows: np.ndarray) -> np.ndarray:
-    """The sorted hashes of the words with the highest chi-squared among ``rows``."""
+    """The sorted hashes of the words with the highest chi-squared among ``rows``.
+    ``place`` and ``text`` say which of the words are in which texts."""
     used = np.zeros(len(label), bool)
     used[rows] = True
     keep = used[text]
-    words, place = np.unique(hashes[keep], return_inverse=True)
+    place = place[keep]
     having = np.bincount(place, minlength=len(words)).astype(float)
     positive = np.bincount(place, weights=label[text[keep]], minlength=len(words))
     total, of_label = len(rows), label[rows].sum()
     expected = having * of_label / max(total, 1)
     spread = expected * (1 - of_label / max(total, 1)) * (1 - having / max(total, 1))
     score = (positive - expected) ** 2 / np.maximum(spread, 1e-9)
-    score[having < 3] = 0
+    score[having < FEWEST] = 0
     best = np.argsort(-score, kind="stable")[:WORDS]
     return np.sort(words[best[score[best] > 0]])
 
@@ -117,6 +120,13 @@ class Chain:
 def fit_chain(hashes: np.ndarray, text: np.ndarray, labels: dict[str, np.ndarray]) -> Chain:
     """Fit the chain on texts given by their distinct words; labels are 0 or 1."""
     n = len(next(iter(labels.values())))
+    words, place, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    frequent = count >= FEWEST
+    keep = frequent[place]
+    vocabulary, text = words[frequent], text[keep]
+    place = (np.cumsum(frequent) - 1)[place[keep]].astype(np.int32)
+    hashes = vocabulary[place]
+    del words, count, keep
     fold = np.arange(n) % FOLDS
     earlier, models = np.zeros((n, 0)), []
     for name, label in labels.items():
@@ -124,11 +134,11 @@ def fit_chain(hashes: np.ndarray, text: np.ndarray, labels: dict[str, np.ndarray
         unseen = np.zeros(n)
         for k in range(FOLDS):
             rest, held = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-            words = _telling_words(hashes, text, label, rest)
+            words = _telling_words(vocabulary, place, text, label, rest)
             features = np.hstack([presence(words, hashes, text, n), earlier])
             weights = _fit(features[rest], label[rest])
             unseen[held] = _probability(features[held] @ weights[:-1] + weights[-1])
-        words = _telling_words(hashes, text, label, np.arange(n))
+        words = _telling_words(vocabulary, place, text, label, np.arange(n))
         models.append((name, words, _fit(np.hstack([presence(words, hashes, text, n), earlier]),
                                          label)))
         earlier = np.hstack([earlier, unseen[:, None]])
