@@ -36,6 +36,7 @@ REGION = 4_000
 #: Documents that are compared without further pivots, and pivots of a region.
 SMALL, PIVOTS = 24, 4
 SLICE_BYTES = 2 << 20
+PREFIX = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -46,12 +47,23 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
     starts, ends, before = find_words(data, texts, WORD_BYTES)
     sums = running_sums(range_hashes(running_sums(SYMBOLS[data]), starts, ends))
     inverse = powers(len(sums))[1]
-    hashes = mix((sums[size:] - sums[:-size]) * inverse[:max(len(sums) - size, 0)])
-    short = mix((sums[before[1:]] - sums[before[:-1]]) * inverse[before[:-1]])
+    # Six bytes of a hash tell the shingles of two documents apart and save room.
+    hashes = PREFIX & mix((sums[size:] - sums[:-size]) * inverse[:max(len(sums) - size, 0)])
+    short = PREFIX & mix((sums[before[1:]] - sums[before[:-1]]) * inverse[before[:-1]])
     return [np.unique(hashes[a:b - size + 1]) if b - a >= size else short[i:i + (b > a)]
             for i, (a, b) in enumerate(zip(before.tolist(), before[1:].tolist()))]
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def size_classes(percent: int, limit: int = 1 << 40) -> np.ndarray:
     """The least set size of each class; linked sets are in the same or adjacent classes."""
     bounds = [1]
@@ -162,7 +174,11 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 if len(shingles) and (own := fingerprint(shingles)) not in seen:
                     seen.add(own)
                     keys.append(signatures(shingles, bounds, percent))
-            yield record_batch({"key": np.concatenate(keys).view(np.int64)}, {"key": pa.int64()})
+            yield record_batch({"key": short_key(np.concatenate(keys)).view(np.int64)},
+                               {"key": pa.int64()})
+
+    def short_key(keys: np.ndarray) -> np.ndarray:
+        return keys >> np.uint64(20)  # enough for the filter
 
     texts = id_and_text(docs)
     repeated = spark.sparkContext.broadcast(key_filter(
@@ -171,33 +187,56 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def candidates(batches):
         seen = set()
         for part in slices(batches, SLICE_BYTES):
-            sizes, sets, keys, kept = [], [], [], []
+            sizes, sets, kept = [], [], []
             for shingles in shingle_sets(part["text"]):
                 sizes.append(len(shingles))
                 sets.append(fingerprint(shingles) if len(shingles) else None)
-                found = np.zeros(0, np.uint64)
+                kept.append(None)
                 if len(shingles) and sets[-1] not in seen:
                     seen.add(sets[-1])
-                    found = signatures(shingles, bounds, percent)
-                    found = found[in_filter(repeated.value, found)]
-                keys.append(found.view(np.int64) if len(found) else None)
-                kept.append(shingles.tobytes() if len(found) else None)
+                    keys = signatures(shingles, bounds, percent)
+                    if in_filter(repeated.value, short_key(keys)).any():
+                        kept[-1] = packed(shingles)
             yield record_batch({"doc_id": part["doc_id"], "n_shingles": sizes, "content": sets,
-                                "keys": keys, "shingles": kept},
+                                "shingles": kept},
                                {"doc_id": pa.int64(), "n_shingles": pa.int64(),
-                                "content": pa.int64(), "keys": pa.list_(pa.int64()),
-                                "shingles": pa.binary()})
+                                "content": pa.int64(), "shingles": pa.binary()})
 
     path = new_work_dir(spark, "shingle-sets")
-    (texts.mapInArrow(candidates, "doc_id long, n_shingles long, content long, keys array<long>, "
+    (texts.mapInArrow(candidates, "doc_id long, n_shingles long, content long, "
                                   "shingles binary").write.parquet(path))
     rows = spark.read.parquet(path)
 
-    # Sets that agree in a part form a region, named by its smallest member.
-    keyed = rows.select("content", F.explode("keys").alias("key")).distinct()
-    shared = (keyed.groupBy("key").agg(F.min("content").alias("region"), F.count("*").alias("n"))
-              .where("n > 1").select("key", "region"))
-    members = keyed.join(shared, "key").select("region", "content").distinct()
+    def keyed(batches):
+        for batch in batches:
+            for content, shingles in zip(batch["content"].to_pylist(), batch["shingles"].to_pylist()):
+                keys = signatures(unpacked(shingles), bounds, percent)
+                keys = keys[in_filter(repeated.value, short_key(keys))]
+                yield record_batch({"key": keys.view(np.int64), "content": [content] * len(keys)},
+                                   {"key": pa.int64(), "content": pa.int64()})
+
+    def regions(batches):
+        # Sets that agree in a part form a region, named by its smallest member.  They
+        # arrive in order, so only the latest key and its first member are kept.
+        latest = None
+        for batch in batches:
+            keys, contents = batch["key"].to_numpy(), batch["content"].to_numpy()
+            if latest:
+                keys, contents = np.append(latest[0], keys), np.append(latest[1], contents)
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            region = np.repeat(contents[first], np.diff(np.append(first, len(keys))))
+            latest = keys[-1], region[-1]
+            pairs = np.stack([region, contents], axis=1)[region != contents]
+            pairs = np.unique(np.concatenate([pairs, pairs[:, [0, 0]]]), axis=0)
+            yield record_batch({"region": pairs[:, 0], "content": pairs[:, 1]},
+                               {"region": pa.int64(), "content": pa.int64()})
+
+    sets = rows.where("shingles is not null").select("content", "shingles")
+    members = (sets.mapInArrow(keyed, "key long, content long")
+               .repartition("key").sortWithinPartitions("key", "content")
+               .mapInArrow(regions, "region long, content long").distinct())
+    members.write.parquet(f"{path}-regions")
+    members = spark.read.parquet(f"{path}-regions")
     blocks = (members.groupBy("region").count()
               .select("region", F.ceil(F.col("count") / REGION).cast("int").alias("blocks")))
     cells = (members.join(blocks, "region")
@@ -205,9 +244,6 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("region", F.least("block", "other").alias("a"),
                      F.greatest("block", "other").alias("b"), "content"))
-    sets = (rows.where("shingles is not null").select("content", "shingles")
-            .dropDuplicates(["content"]))
-
     def links(batches):
         cell, contents, found = None, [], []
 
@@ -223,8 +259,9 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     if len(found) > 1:
                         yield joined()
                     cell, contents, found = now, [], []
-                contents.append(content)
-                found.append(np.frombuffer(shingles, np.uint64))
+                if not contents or contents[-1] != content:  # tasks may have sent the same set
+                    contents.append(content)
+                    found.append(unpacked(shingles))
         if len(found) > 1:
             yield joined()
 
