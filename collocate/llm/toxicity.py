@@ -91,6 +91,9 @@ def _fit(features: np.ndarray, label: np.ndarray) -> np.ndarray:
     pull = np.full(x.shape[1], PENALTY)
     pull[-1] = 1e-6
     weights = np.zeros(x.shape[1])
+    if not label.any():  # nothing to learn from: never this category
+        weights[-1] = -30
+        return weights
     for _ in range(12):
         p = _probability(x @ weights)
         slope = x.T @ (p - label) + pull * weights
@@ -151,7 +154,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
     """Fit the chain on at most ``rows`` labelled documents.
 
     Rows of ``labels`` where a category is NULL are left out.  Without any
-    labelled document every probability is one half or less, so nothing is toxic.
+    toxic document among them nothing is toxic.
     """
     chosen = (labels.where(" and ".join(f"{c} is not null" for c in ["doc_id", *categories]))
               .select("doc_id", *[F.col(c).cast("long").alias(c) for c in categories])
