@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A token is a maximal run of non-whitespace characters.
 TOKEN_PATTERN = r"\S+"
 # Characters U+0000..U+0020 (space, tab, CR and other controls) at either end.
-EDGE_CONTROLS_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROLS_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def tokens_of(gram: Column | str) -> Column:

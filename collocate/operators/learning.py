@@ -105,7 +105,8 @@ def word_vectors(ppmi: DataFrame, rank: int = 16, iterations: int = 10,
     """
     vocab = (ppmi.select("lang", F.col("w1").alias("word"))
              .union(ppmi.select("lang", F.col("w2").alias("word"))).distinct())
-    ids = rank_all(vocab, [], ["lang", "word"], "id")
+    ids = (rank_all(vocab, [], ["lang", "word"], "id")
+           .withColumn("id", F.col("id").cast("int")))  # the factorization takes 32-bit ids
     left = ids.select("lang", F.col("word").alias("w1"), F.col("id").alias("u"))
     right = ids.select("lang", F.col("word").alias("w2"), F.col("id").alias("i"))
     ratings = ppmi.join(left, ["lang", "w1"]).join(right, ["lang", "w2"])

@@ -37,14 +37,13 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | C
 
 
 def rank_all(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-             rank_col: str = "rank", num_partitions: int | None = None,
-             checkpoint: bool = True) -> DataFrame:
+             rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Number every row of each group from 1 by ``order_cols`` (no gaps, no shared ranks).
 
     ``order_cols`` must order rows within a group totally, so the numbering is
-    the same however often a lost partition is recomputed.  With
-    ``checkpoint`` the numbered rows are saved to the session's checkpoint
-    folder first, which cuts the lineage before the offsets are joined in.
+    the same however often a lost partition is recomputed.  The numbered rows
+    are saved to the session's checkpoint folder before the offsets are joined
+    in, so that both come from the same partitions.  Positions are 64-bit.
     """
     order = _cols(order_cols)
     keys = [F.col(c) for c in group_cols] + order
@@ -53,9 +52,8 @@ def rank_all(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
                 .sortWithinPartitions(*keys)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_row", F.monotonically_increasing_id()))
-    if checkpoint:
-        checkpoint_dir(df.sparkSession)
-        numbered = numbered.checkpoint(eager=True)
+    checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
     group = list(group_cols)
     per_part = (numbered.groupBy("_part", *group)
                 .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")))
@@ -67,11 +65,15 @@ def rank_all(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     joined = numbered.join(
         broadcast_if_small(offsets.select("_part", *group, "_first", "_before")),
         ["_part", *group])
-    return (joined.withColumn(rank_col, (F.col("_row") - F.col("_first") + 1
-                                         + F.col("_before")).cast("int"))
+    return (joined.withColumn(rank_col, position())
             .drop("_part", "_row", "_first", "_before"))
 
 
+def position() -> Column:
+    """A row's place in its group: its place in the partition after all earlier ones."""
+    return F.col("_row") - F.col("_first") + F.lit(1) + F.col("_before")
+
+
 def pair_order(score_col: str = "llr") -> list[Column]:
     """Best score first (rounded to 6 places), then w1, then w2 by code point."""
     return [ranking_score(score_col).desc(), F.col("w1").asc(), F.col("w2").asc()]
@@ -82,6 +84,7 @@ def top_pairs_per_decade(scores: DataFrame, k: int = 100) -> DataFrame:
     return top_k(scores, ["lang", "decade"], pair_order(), k)
 
 
-def rank_pairs(scores: DataFrame, checkpoint: bool = True) -> DataFrame:
+def rank_pairs(scores: DataFrame) -> DataFrame:
     """Every scored pair of each language and decade with its rank."""
-    return rank_all(scores, ["lang", "decade"], pair_order(), checkpoint=checkpoint)
+    return (rank_all(scores, ["lang", "decade"], pair_order())
+            .withColumn("rank", F.col("rank").cast("int")))

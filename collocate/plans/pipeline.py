@@ -141,11 +141,11 @@ class CollocationPipeline:
     def top(self, k: int = TOP_K) -> DataFrame:
         return ranking.top_pairs_per_decade(self.scores, k).select(*RESULT_COLS)
 
-    def ranked(self, checkpoint: bool = True) -> DataFrame:
+    def ranked(self) -> DataFrame:
         """Every scored pair with its rank (computed once per pipeline)."""
-        key = ("ranked", checkpoint)
+        key = "ranked"
         if key not in self._memo:
-            self._memo[key] = ranking.rank_pairs(self.scores, checkpoint=checkpoint)
+            self._memo[key] = ranking.rank_pairs(self.scores)
         return self._memo[key]
 
     def top_from_ranked(self, k: int = TOP_K) -> DataFrame:

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The whole field; ``$`` would also accept a line end after the digits.
+DIGITS = r"\A[0-9]+\z"
+
 PARSED_COLS = ["shard", "rec_key", "line_no", "lang", "corpus", "gram", "year", "occurrences"]
 PARSED_SCHEMA = ("shard string, rec_key bigint, line_no int, lang string, corpus string, "
                  "gram string, year int, occurrences bigint")
@@ -41,8 +44,8 @@ def classify_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     fields = F.split("text", "\t")
     year_txt, count_txt = F.get(fields, 1), F.get(fields, 2)
-    year = F.when(year_txt.rlike("^[0-9]+$"), year_txt.try_cast("int"))
-    occurrences = F.when(count_txt.rlike("^[0-9]+$"), count_txt.try_cast("bigint"))
+    year = F.when(year_txt.rlike(DIGITS), year_txt.try_cast("int"))
+    occurrences = F.when(count_txt.rlike(DIGITS), count_txt.try_cast("bigint"))
     parsed = lines.withColumns({"gram": F.get(fields, 0), "year": year,
                                 "occurrences": occurrences})
     ok = (F.size(fields) >= 3) & F.col("year").isNotNull() & F.col("occurrences").isNotNull()
@@ -77,7 +80,8 @@ def save_parsed(records: DataFrame, out: str, strict: bool = False,
 
     Well-formed rows land in ``out/status=parsed`` and malformed lines in
     ``out/status=malformed``, each partitioned by lang and corpus, in a
-    single pass over the records.  Returns the two saved tables.
+    single pass over the records.  Returns the two saved tables; a table
+    without rows is empty.
     """
     lines = _split_output(classify_lines(split_lines(records), strict))
     lines.write.mode(mode).partitionBy("status", "lang", "corpus").parquet(out)
@@ -86,13 +90,13 @@ def save_parsed(records: DataFrame, out: str, strict: bool = False,
 
 
 def read_parsed(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.schema(_LINE_SCHEMA).option("basePath", out)
-            .parquet(f"{out}/status=parsed").select(*PARSED_COLS))
+    return (spark.read.schema(_LINE_SCHEMA).parquet(out)
+            .where("status = 'parsed'").select(*PARSED_COLS))
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.schema(_LINE_SCHEMA).option("basePath", out)
-            .parquet(f"{out}/status=malformed").select(*QUARANTINE_COLS))
+    return (spark.read.schema(_LINE_SCHEMA).parquet(out)
+            .where("status = 'malformed'").select(*QUARANTINE_COLS))
 
 
 def as_count_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

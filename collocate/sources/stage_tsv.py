@@ -46,10 +46,18 @@ def write_stage_tsv(df: DataFrame, path: str, stage: str, mode: str = "errorifex
      .write.mode(mode).partitionBy("lang").text(path))
 
 
-def read_stage_tsv(spark: SparkSession, path: str, stage: str) -> DataFrame:
-    """Read stage text files saved by ``write_stage_tsv`` back into typed columns."""
+def read_stage_tsv(spark: SparkSession, paths: str | list[str], stage: str,
+                   lang: str | None = None) -> DataFrame:
+    """Read stage text files into typed columns.
+
+    ``paths`` names folders saved by ``write_stage_tsv``, or, with ``lang``, plain
+    files, folders or globs of one language.
+    """
     keys, values = STAGE_LAYOUTS[stage]
-    lines = spark.read.schema("value string, lang string").text(path)
+    if lang is None:
+        lines = spark.read.schema("value string, lang string").text(paths)
+    else:
+        lines = spark.read.text(paths).withColumn("lang", F.lit(lang))
     fields = F.split("value", "\t")
     cols: dict[str, Column] = {}
     pos = 0

@@ -45,5 +45,5 @@ def test_phrases_grow_over_rounds(spark):
     segs = [("en", ["big", "apple", "pie", f"w{i}"]) for i in range(40)]
     segs += [("en", [f"u{i}", "big"]) for i in range(3)]
     df = spark.createDataFrame(segs, "lang string, tokens array<string>")
-    found = {(r.phrase, r.round) for r in phrases.grow_phrases(df, rounds=2, min_count=5).collect()}
+    found = {(r.phrase, r.round) for r in phrases.grow_phrases(df, min_count=5).collect()}
     assert found == {("big apple", 1), ("apple pie", 1), ("big apple pie", 2)}

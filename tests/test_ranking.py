@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from collocate.operators.ranking import rank_all, rank_pairs, top_pairs_per_decade
+from collocate.operators.ranking import position, rank_all, rank_pairs, top_pairs_per_decade
 
 
 def _scores(spark, n=3000, seed=3):
@@ -20,9 +20,12 @@ def test_rank_all_equals_window(spark):
     window = Window.partitionBy("lang", "decade").orderBy(
         F.round("llr", 6).desc(), "w1", "w2")
     want = scores.withColumn("rank", F.row_number().over(window))
-    for checkpoint in (True, False):
-        got = rank_pairs(scores, checkpoint=checkpoint)
-        assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(rank_pairs(scores).collect()) == sorted(want.collect())
+
+
+def test_positions_pass_32_bits(spark):
+    row = spark.sql("select 2L as _row, 1L as _first, 3000000000L as _before")
+    assert row.select(position().alias("pos")).first().pos == 3_000_000_002
 
 
 def test_global_positions_have_no_gaps(spark):
