@@ -283,8 +283,29 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     The document with the smallest doc_id stays.  Rows without a doc_id stay too.
     """
-    others = similarity_groups(docs, percent).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others.distinct(), "doc_id", "left_anti").select(docs.columns)
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "other-copies")
+    (similarity_groups(docs, percent).where("component_id <> doc_id").select("doc_id").distinct()
+     .write.parquet(path))
+    others = spark.read.parquet(path)
+
+    def keys(ids: pa.Array) -> np.ndarray:
+        return mix(ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
+
+    def hashed(batches):
+        for batch in batches:
+            yield record_batch({"key": keys(batch["doc_id"]).view(np.int64)}, {"key": pa.int64()})
+
+    # A filter of fixed size passes most documents at once; only those that it may hold are
+    # moved to be compared with the list.
+    listed = spark.sparkContext.broadcast(key_filter(others.mapInArrow(hashed, "key long")))
+
+    def split(wanted: bool):
+        def run(batches):
+            for part in slices(batches):
+                yield part.filter(pa.array(in_filter(listed.value, keys(part["doc_id"])) == wanted))
+        return docs.mapInArrow(run, docs.schema)
+
+    return split(False).union(split(True).join(others, "doc_id", "left_anti").select(docs.columns))
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -124,3 +124,12 @@ def test_components_of_a_chain_and_of_nothing(spark):
 @pytest.mark.parametrize("operator", [repeated_strings, recurring_words, jaccard_join.similarity_groups])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = "some words that are the same in all of these rows"
+    rows = [(5, text, "a"), (3, text.upper(), "b"), (9, "other", None), (None, text, "c"), (7, None, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.key or "" for r in kept.collect()) == ["", "b", "c", "d"]
