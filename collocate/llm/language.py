@@ -22,8 +22,9 @@ from collocate.llm.text import id_and_text, read_table, record_batch, slices
 UNDETERMINED = "und"
 #: Letters in an n-gram; a word's edge counts as one.
 N = 4
-#: Labelled texts per language that the filters are learnt from.
-TEXTS_PER_LANGUAGE = 4_000
+#: Labelled texts per language that the filters are learnt from.  Up to 1,000, every task
+#: sends only its own first ones.
+TEXTS_PER_LANGUAGE = 1_000
 #: N-grams per language in the filters, the most frequent ones first.
 GRAMS_PER_LANGUAGE = 50_000
 #: An n-gram is typical of a language where its share is at least this part of
