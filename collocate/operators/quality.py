@@ -104,3 +104,20 @@ def local_aggregation(onegrams: DataFrame, twograms: DataFrame,
                  F.sum("bytes").alias("bytes_local")))
 
 
+def with_reason(rows: DataFrame) -> DataFrame:
+    """``tagged`` rows with the reason why a row cannot be used, or NULL."""
+    return rows.withColumn("reason", F.when(F.col("year").isNull(), "no year")
+                           .when(F.col("match_count").isNull(), "no count")
+                           .when(F.size(tokens_of("gram")) != F.col("arity"), "wrong number of words"))
+
+
+def clean_counts(rows: DataFrame) -> DataFrame:
+    """Yearly counts of usable ``tagged`` rows, with spacing repaired.
+
+    Rows that agree in everything but their file and load time are copies of one
+    delivery, which counts once.
+    """
+    return (rows.groupBy("arity", *ROW_COLS).agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("lang", "arity", F.array_join(tokens_of("gram"), " ").alias("gram"), "year")
+            .agg(F.sum("match_count").alias("occurrences"), F.count(F.lit(1)).alias("deliveries"),
+                 (F.sum("rows") - F.count(F.lit(1))).alias("copies")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.operators import joins, scoring
-from collocate.plans.pipeline import RESULT_SCHEMA, TOP_K, CollocationPipeline
+from collocate.plans.pipeline import RESULT_SCHEMA, TOP_K, CollocationPipeline, pooled
 from collocate.plans.stage_run import StageRun
 from collocate.session import new_work_dir
 from collocate.sources import documents as docs
@@ -145,16 +145,11 @@ def top_collocations_one_language(spark: SparkSession, base: str) -> DataFrame:
     return top_collocations_for_language(spark, base, "heb")
 
 
-def _pooled(df: DataFrame) -> DataFrame:
-    # One time bucket per language: every dated row falls in "decade" 0.
-    return df.withColumn("year", F.when(F.col("year").isNotNull(), F.lit(0)))
-
-
 def collocations_all_years_pooled(spark: SparkSession, base: str) -> DataFrame:
     """The 100 best pairs of each language over the whole time span."""
     stop = _clean(tables.read_stop_words(spark, base))
-    pipe = CollocationPipeline(_pooled(tables.read_onegrams(spark, base)),
-                               _pooled(tables.read_twograms(spark, base)), stop)
+    pipe = CollocationPipeline(pooled(tables.read_onegrams(spark, base)),
+                               pooled(tables.read_twograms(spark, base)), stop)
     return pipe.top().select("lang", "rank", "w1", "w2", "c12", "c1", "c2", "n", "llr")
 
 
@@ -168,12 +163,19 @@ def top_collocations_from_documents(spark: SparkSession, base: str,
                                     out: str | None = None) -> DataFrame:
     """The flagship job over raw documents: count yearly n-grams from text,
     remove the document languages' stop words after pairs are formed, then
-    rank the best pairs of every language and decade."""
-    stop = stop_list_from_words(spark, {lang: words.split()
-                                        for lang, words in docs.DOCUMENT_STOP_WORDS.items()})
-    unigrams, bigrams = docs.decade_counts_from_documents(tables.read_documents(spark, base), stop)
+    rank the best pairs of every language and decade.  Documents without a
+    language count as one more language, whose ``lang`` is NULL."""
+    def keyed(df: DataFrame) -> DataFrame:  # NULL would match nothing in the lookups
+        return df.withColumn("lang", F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("")))
+
+    stop = keyed(stop_list_from_words(spark, {lang: words.split()
+                                              for lang, words in docs.DOCUMENT_STOP_WORDS.items()}))
+    unigrams, bigrams = docs.decade_counts_from_documents(
+        keyed(tables.read_documents(spark, base)), stop)
     pipe = CollocationPipeline(None, None, stop, unigram_counts=unigrams, bigram_counts=bigrams)
-    return top_collocations(pipe, out)
+    top = pipe.top().withColumn("lang", F.when(F.col("lang") != "", F.expr("substring(lang, 2)")))
+    path = out or new_work_dir(spark, "top_collocations_from_documents")
+    return save_partitioned(top, path, ["lang"], RESULT_SCHEMA)
 
 
 def parse_ngram_records(spark: SparkSession, base: str, out: str | None = None,

@@ -173,12 +173,14 @@ stop_words AS (
     ('fr', 'de la le et les des en un du une que est pour qui dans par pas au sur avec'))
     AS t(lang, words)
 ),
-onegram_counts AS (SELECT lang, gram, year, occurrences AS match_count FROM ngrams WHERE arity = 1),
-twogram_counts AS (SELECT lang, gram, year, occurrences AS match_count FROM ngrams WHERE arity = 2),"""
+onegram_counts AS (SELECT coalesce(lang, '') AS lang, gram, year, occurrences AS match_count
+                   FROM ngrams WHERE arity = 1),
+twogram_counts AS (SELECT coalesce(lang, '') AS lang, gram, year, occurrences AS match_count
+                   FROM ngrams WHERE arity = 2),"""
 
 TOP_COLLOCATIONS_FROM_DOCUMENTS = (
     "WITH" + DOCUMENT_NGRAMS + "," + _DOC_STOP + STOP + "," + UNI + "," + BI + "," + STATS
-    + "\nSELECT * FROM top")
+    + "\nSELECT * REPLACE (nullif(lang, '') AS lang) FROM top")
 
 
 RECORD_LINES = r"""

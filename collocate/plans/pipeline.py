@@ -30,11 +30,17 @@ def _adaptive(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
 
 
-def _auto_hot_rows(spark: SparkSession) -> int | None:
+def auto_hot_rows(spark: SparkSession) -> int | None:
+    """From how many pairs on word keys are salted: never, if skewed joins are split at run time."""
     skew = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
     return None if _adaptive(spark) and skew else HOT_KEY_MIN_ROWS
 
 
+def pooled(counts: DataFrame) -> DataFrame:
+    """Count rows with one time bucket: every dated row falls in decade 0."""
+    return counts.withColumn("year", F.when(F.col("year").isNotNull(), F.lit(0)))
+
+
 class CollocationPipeline:
     """Lazily built stages of the collocation job over one corpus.
 
@@ -65,7 +71,7 @@ class CollocationPipeline:
         self._memo: dict = {}
         self._unigram_counts = unigram_counts
         self._bigram_counts = bigram_counts
-        self.hot_min_rows = (_auto_hot_rows(self.spark) if hot_min_rows == "auto"
+        self.hot_min_rows = (auto_hot_rows(self.spark) if hot_min_rows == "auto"
                              else hot_min_rows)
         # Without adaptive execution nothing measures the decade totals at run
         # time, so the word counts are saved and the totals counted before

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.operators import analytics, graph, quality, significance, sketches
-from collocate.operators.counting import unigram_rows
-from collocate.plans.pipeline import CollocationPipeline
+from collocate.operators import analytics, graph, measures, quality, significance, sketches
+from collocate.operators.counting import bigram_rows, prepare_stop_table, sum_pairs, unigram_rows
+from collocate.operators.sizing import broadcast_if_small
+from collocate.plans.pipeline import CollocationPipeline, pooled
 from collocate.sources import tables
 from collocate.sources.stopwords import clean_stop_list
 
@@ -100,6 +101,19 @@ def ranking_precision_against_judgments(spark: SparkSession, base: str) -> DataF
     return analytics.precision_against_labels(_pipe(spark, base).top(), labels)
 
 
+def association_measure_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """How well the score and other association measures, from the counts of all years,
+    tell judged collocations from free combinations."""
+    pairs = ["lang", "w1", "w2"]
+    labels = broadcast_if_small(analytics.majority_labels(tables.read_judgments(spark, base))
+                                .where("label is not null").select(*pairs, "label"))
+    stop = prepare_stop_table(clean_stop_list(tables.read_stop_words(spark, base)))
+    judged = bigram_rows(pooled(tables.read_twograms(spark, base)), stop).join(labels, pairs, "left_semi")
+    pipe = CollocationPipeline(pooled(tables.read_onegrams(spark, base)), None, stop,
+                               bigram_counts=sum_pairs(judged))
+    return measures.separation(measures.association_measures(pipe.scores).join(labels, pairs))
+
+
 def year_coverage_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, occurrences and distinct grams per table, language and year."""
     return quality.year_coverage(tables.read_onegrams(spark, base),

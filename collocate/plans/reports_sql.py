@@ -230,3 +230,21 @@ SELECT h.lang, h.w1, h.w2, min(h.decade) AS first_scored,
        max(h.llr) AS peak_llr, max(h.decade) FILTER (WHERE h.in_top) AS last_top,
        max(h.decade) AS last_scored
 FROM hist h JOIN peak k USING (lang, w1, w2) GROUP BY 1, 2, 3"""
+
+ASSOCIATION_MEASURE_COMPARISON = PIPELINE.replace("CAST(year // 10 AS INTEGER)", "0") + """,
+labels AS (""" + JUDGED_PAIR_MAJORITY_LABELS + """),
+measured AS (
+  SELECT lang, label, unnest(['llr', 'frequency', 'pmi', 'dice', 't_score']) AS measure,
+    unnest([round(llr, 6), c12::DOUBLE, round(ln(c12::DOUBLE * n / (c1::DOUBLE * c2)), 12),
+            round(2.0::DOUBLE * c12 / (c1 + c2), 12),
+            round((c12 - c1::DOUBLE * c2 / n) / sqrt(c12), 12)]) AS v
+  FROM scores JOIN labels USING (lang, w1, w2) WHERE label IS NOT NULL AND c12 > 0
+),
+couples AS (
+  SELECT p.lang, p.measure, avg(CASE WHEN p.v > q.v THEN 1 WHEN p.v = q.v THEN 0.5 ELSE 0 END) AS auc
+  FROM measured p JOIN measured q ON p.lang = q.lang AND p.measure = q.measure
+  WHERE p.label = 1 AND q.label = 0 GROUP BY 1, 2
+)
+SELECT lang, measure, count(*) FILTER (WHERE label = 1) AS positives,
+       count(*) FILTER (WHERE label = 0) AS negatives, any_value(auc) AS auc
+FROM measured LEFT JOIN couples USING (lang, measure) GROUP BY 1, 2"""

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from collocate.operators import counting, joins, ranking, scoring
-from collocate.plans.pipeline import RESULT_COLS, TOP_K
+from collocate.plans.pipeline import RESULT_COLS, TOP_K, auto_hot_rows
 
 STAGE_NAMES = [
     "unigram_decade_counts",
@@ -82,14 +82,15 @@ class StageRun:
 
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
         t = self.table
+        hot = auto_hot_rows(self.spark)
         return {
             "unigram_decade_counts": lambda: counting.unigram_counts(self.onegrams, self.stop),
             "bigram_decade_counts": lambda: counting.bigram_counts(self.twograms, self.stop),
             "decade_token_totals": lambda: counting.decade_totals(t("unigram_decade_counts")),
             "pair_first_word_counts": lambda: joins.attach_first_word_count(
-                t("bigram_decade_counts"), t("unigram_decade_counts"), None),
+                t("bigram_decade_counts"), t("unigram_decade_counts"), hot),
             "pair_second_word_counts": lambda: joins.attach_second_word_count(
-                t("pair_first_word_counts"), t("unigram_decade_counts"), None),
+                t("pair_first_word_counts"), t("unigram_decade_counts"), hot),
             # The totals are a saved table here, so counting them is cheap.
             "pair_decade_totals": lambda: joins.attach_decade_total(
                 t("pair_second_word_counts"), t("decade_token_totals"),

@@ -18,6 +18,7 @@ JUDGMENT_SCHEMA = (
     "judgment_id bigint, lang string, w1 string, w2 string, annotator string, "
     "is_collocation int, judged_at timestamp")
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+BOOK_SCHEMA = "book_id bigint, lang string, pub_year int, text string"
 
 SCHEMAS = {
     "onegram_counts": COUNT_SCHEMA,
@@ -26,6 +27,8 @@ SCHEMAS = {
     "stop_words": STOP_WORD_SCHEMA,
     "pair_judgments": JUDGMENT_SCHEMA,
     "documents": DOCUMENT_SCHEMA,
+    "books": BOOK_SCHEMA,
+    "extra_stop_words": STOP_WORD_SCHEMA,
 }
 
 
@@ -50,6 +53,15 @@ def read_stop_words(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stop_words")
 
 
+def read_all_stop_words(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of both stop-word tables."""
+    return read_stop_words(spark, base).unionByName(read_table(spark, base, "extra_stop_words"))
+
+
+def read_books(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "books")
+
+
 def read_records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ngram_records")
 

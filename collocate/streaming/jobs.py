@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from collocate.operators import counting, ranking
 from collocate.operators.joins import pair_decade_totals, complete_pairs
 from collocate.operators.scoring import score_pairs
-from collocate.plans.pipeline import RESULT_COLS, TOP_K
+from collocate.plans.pipeline import RESULT_COLS, auto_hot_rows, TOP_K
 from collocate.sources import records as rec
 from collocate.sources.tables import COUNT_SCHEMA, RECORD_SCHEMA
 from collocate.streaming import epochs
@@ -163,7 +163,8 @@ class StreamingTopCollocations:
         bigrams = self._counts("bigram_counts", BIGRAM_SCHEMA,
                                ["lang", "decade", "w1", "w2"], "c12").join(touched, GROUP, "left_semi")
         totals = counting.decade_totals(unigrams)
-        scores = score_pairs(complete_pairs(pair_decade_totals(bigrams, unigrams, totals, None)))
+        scores = score_pairs(complete_pairs(pair_decade_totals(
+            bigrams, unigrams, totals, auto_hot_rows(self.spark))))
         top = ranking.top_pairs_per_decade(scores, self.k).select(*RESULT_COLS)
         announce = touched.select(*GROUP, *[F.lit(None).cast(t).alias(c) for c, t in
                                             [("rank", "int"), ("w1", "string"), ("w2", "string"),

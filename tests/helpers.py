@@ -9,7 +9,7 @@ import os
 import duckdb
 
 CORPUS_TABLES = ["onegram_counts", "twogram_counts", "ngram_records", "stop_words",
-                 "pair_judgments", "documents"]
+                 "pair_judgments", "documents", "books", "extra_stop_words"]
 
 
 def data_root() -> str:

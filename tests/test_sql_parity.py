@@ -2,6 +2,7 @@
 
 import pytest
 
+from collocate.plans import books, books_sql, deliveries, deliveries_sql
 from collocate.plans import collocations as col
 from collocate.plans import collocations_sql as col_sql
 from collocate.plans import reports as rep
@@ -54,6 +55,11 @@ CASES = [
     (rep.collocation_context_shift, rep_sql.COLLOCATION_CONTEXT_SHIFT),
     (rep.collocation_burst_by_decade, rep_sql.COLLOCATION_BURST_BY_DECADE),
     (rep.collocation_lifecycle, rep_sql.COLLOCATION_LIFECYCLE),
+    (rep.association_measure_comparison, rep_sql.ASSOCIATION_MEASURE_COMPARISON),
+    (books.collocation_cross_language_pairs, books_sql.COLLOCATION_CROSS_LANGUAGE_PAIRS),
+    (books.collocation_concordance, books_sql.COLLOCATION_CONCORDANCE),
+    (deliveries.clean_yearly_counts, deliveries_sql.CLEAN_YEARLY_COUNTS),
+    (deliveries.top_collocation_revisions, deliveries_sql.TOP_COLLOCATION_REVISIONS),
 ]
 
 
