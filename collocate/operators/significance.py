@@ -18,6 +18,7 @@ gathered into one task.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.functions.score import ranking_score
+from collocate.operators.sizing import broadcast_if_small
 
 GROUP = ["lang", "decade"]
 _erfc = np.vectorize(math.erfc, otypes=[float])
@@ -47,13 +49,15 @@ def corrected_significance(ranked: DataFrame, alpha: float = 0.001) -> DataFrame
     rank, w1, w2, llr, p_value and ``bonferroni`` (also significant after the
     stricter Bonferroni correction).
     """
-    with_p = ranked.withColumn("p_value", chi_square_1df_survival(ranking_score()))
+    # No pair passes with a p-value above alpha; those far above it need none.
+    least = 0.99 * NormalDist().inv_cdf(1 - alpha / 2) ** 2
+    with_p = ranked.where(ranking_score() >= least).withColumn("p_value", chi_square_1df_survival(ranking_score()))
     sizes = ranked.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_m"))
-    tested = with_p.join(sizes, GROUP)
+    tested = with_p.join(broadcast_if_small(sizes), GROUP)
     passing = F.when(F.col("p_value") <= F.col("rank") * F.lit(alpha) / F.col("_m"),
                      F.col("rank"))
     cutoffs = tested.groupBy(*GROUP).agg(F.max(passing).alias("_k"))
-    return (tested.join(cutoffs, GROUP)
+    return (tested.join(broadcast_if_small(cutoffs), GROUP)
             .where(F.col("rank") <= F.col("_k"))
             .select("lang", "decade", "rank", "w1", "w2", "llr", "p_value",
                     (F.col("p_value") <= F.lit(alpha) / F.col("_m")).alias("bonferroni")))

@@ -70,8 +70,9 @@ def top_frequent_pairs_by_decade(spark: SparkSession, base: str) -> DataFrame:
 
 def relative_word_frequency_by_decade(spark: SparkSession, base: str) -> DataFrame:
     """Each word's frequency per million non-stop tokens."""
-    pipe = _pipe(spark, base)
-    return analytics.relative_frequency(pipe.unigrams, pipe.totals)
+    # The saved word counts make the totals cheap to count, so that they can be broadcast.
+    pipe = CollocationPipeline.from_folder(spark, base, materialize_unigrams=True)
+    return analytics.relative_frequency(pipe.unigrams, broadcast_if_small(pipe.totals))
 
 
 def zipf_fit_by_decade(spark: SparkSession, base: str) -> DataFrame:
