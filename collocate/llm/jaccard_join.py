@@ -152,9 +152,11 @@ class Region:
         return self.group
 
 
-def similarity_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similarity_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """Link documents whose shingle sets share ``percent`` of their union, and group them.
 
+    A shingle is ``size`` consecutive words.
+
     Returns a row per row of ``docs``: doc_id, n_shingles and component_id, the
     smallest doc_id that links lead to.  Texts that are NULL or have no words have
     an empty set and are linked with nothing.  Rows with equal sets are linked.
@@ -170,7 +172,7 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         seen = set()  # equal sets have equal keys
         for part in slices(batches, SLICE_BYTES):
             keys = [np.zeros(0, np.uint64)]
-            for shingles in shingle_sets(part["text"]):
+            for shingles in shingle_sets(part["text"], size):
                 if len(shingles) and (own := fingerprint(shingles)) not in seen:
                     seen.add(own)
                     keys.append(signatures(shingles, bounds, percent))
@@ -188,7 +190,7 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         seen = set()
         for part in slices(batches, SLICE_BYTES):
             sizes, sets, kept = [], [], []
-            for shingles in shingle_sets(part["text"]):
+            for shingles in shingle_sets(part["text"], size):
                 sizes.append(len(shingles))
                 sets.append(fingerprint(shingles) if len(shingles) else None)
                 kept.append(None)
@@ -278,13 +280,14 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT,
+                         size: int = SHINGLE) -> DataFrame:
     """The rows of ``docs``, with all columns, without all but one document of each group.
 
     The document with the smallest doc_id stays.  Rows without a doc_id stay too.
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "other-copies")
-    (similarity_groups(docs, percent).where("component_id <> doc_id").select("doc_id").distinct()
+    (similarity_groups(docs, percent, size).where("component_id <> doc_id").select("doc_id").distinct()
      .write.parquet(path))
     others = spark.read.parquet(path)
 

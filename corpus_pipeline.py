@@ -23,8 +23,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group that shares 80% of its runs of five words."""
+    return drop_near_duplicates(docs, percent=80, size=5)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collocate.llm.components import connected_components
 from collocate.llm.phrase_dedup import recurring_words
 from collocate.llm.suffix_dedup import (common_prefixes, remove_repeated_strings, repeated_strings,
                                         suffix_array)
+from corpus_pipeline import remove_near_duplicates
 
 SCHEMA = "doc_id long, text string, _row string, spans int, n_chars long"
 
@@ -96,21 +97,21 @@ def test_suffix_arrays():
             assert letters[a:a + n] == letters[b:b + n] and letters[a + n:a + n + 1] != letters[b + n:b + n + 1]
 
 
-@pytest.mark.parametrize("region", [3, 4000])
-def test_similarity_groups(docs, texts, monkeypatch, region):
+@pytest.mark.parametrize("region, size, percent", [(3, 4, 85), (4000, 4, 85), (4000, 5, 80)])
+def test_similarity_groups(docs, texts, monkeypatch, region, size, percent):
     monkeypatch.setattr(jaccard_join, "REGION", region)
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append({tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+            if a and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     found = {r.doc_id: (r.n_shingles, r.component_id)
-             for r in jaccard_join.similarity_groups(docs).collect()}
+             for r in jaccard_join.similarity_groups(docs, percent, size).collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
@@ -133,3 +134,10 @@ def test_one_document_of_each_group_stays(spark):
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.key or "" for r in kept.collect()) == ["", "b", "c", "d"]
+
+
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    near = words[:50] + [f"x{i}" for i in range(6)] + words[56:]  # 90 of 110 runs of five words
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r.doc_id for r in remove_near_duplicates(spark, docs, "").collect()] == [1]
