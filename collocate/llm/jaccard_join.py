@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.llm.arrays import (SYMBOLS, byte_class, find_words, mix, powers, range_hashes,
@@ -152,15 +152,15 @@ class Region:
         return self.group
 
 
-def similarity_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
-    """Link documents whose shingle sets share ``percent`` of their union, and group them.
+def copy_key() -> Column:
+    """A hash of doc_id and text: rows that agree in both are the same document."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
 
-    A shingle is ``size`` consecutive words.
 
-    Returns a row per row of ``docs``: doc_id, n_shingles and component_id, the
-    smallest doc_id that links lead to.  Texts that are NULL or have no words have
-    an empty set and are linked with nothing.  Rows with equal sets are linked.
-    Letters A-Z match in either case; columns other than doc_id and text are not read.
+def linked_rows(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """doc_id, copy (its ``copy_key``), n_shingles and group of every row of ``docs``.
+
+    Rows that links lead to have the same group; it is NULL for texts without words.
     """
     spark, bounds = docs.sparkSession, size_classes(percent)
 
@@ -199,14 +199,15 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHING
                     keys = signatures(shingles, bounds, percent)
                     if in_filter(repeated.value, short_key(keys)).any():
                         kept[-1] = packed(shingles)
-            yield record_batch({"doc_id": part["doc_id"], "n_shingles": sizes, "content": sets,
-                                "shingles": kept},
-                               {"doc_id": pa.int64(), "n_shingles": pa.int64(),
+            yield record_batch({"doc_id": part["doc_id"], "copy": part["copy"], "n_shingles": sizes,
+                                "content": sets, "shingles": kept},
+                               {"doc_id": pa.int64(), "copy": pa.int64(), "n_shingles": pa.int64(),
                                 "content": pa.int64(), "shingles": pa.binary()})
 
     path = new_work_dir(spark, "shingle-sets")
-    (texts.mapInArrow(candidates, "doc_id long, n_shingles long, content long, "
-                                  "shingles binary").write.parquet(path))
+    (texts.withColumn("copy", copy_key())
+     .mapInArrow(candidates, "doc_id long, copy long, n_shingles long, content long, shingles binary")
+     .write.parquet(path))
     rows = spark.read.parquet(path)
 
     def keyed(batches):
@@ -271,9 +272,21 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHING
              .repartition("region", "a", "b").sortWithinPartitions("region", "a", "b", "content")
              .mapInArrow(links, "a long, b long"))
     groups = connected_components(edges)  # node, component
-    named = (rows.select("doc_id", "n_shingles", "content")
-             .join(groups.withColumnRenamed("node", "content"), "content", "left")
-             .withColumn("group", F.coalesce("component", "content")))
+    return (rows.select("doc_id", "copy", "n_shingles", "content")
+            .join(groups.withColumnRenamed("node", "content"), "content", "left")
+            .select("doc_id", "copy", "n_shingles", F.coalesce("component", "content").alias("group")))
+
+
+def similarity_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
+    """Link documents whose shingle sets share ``percent`` of their union, and group them.
+
+    A shingle is ``size`` consecutive words.  Returns a row per row of ``docs``:
+    doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
+    Texts that are NULL or have no words have an empty set and are linked with
+    nothing.  Rows with equal sets are linked.  Letters A-Z match in either case;
+    columns other than doc_id and text are not read.
+    """
+    named = linked_rows(docs, percent, size)
     smallest = (named.where("group is not null").groupBy("group")
                 .agg(F.min("doc_id").alias("component_id")))
     return (named.join(smallest, "group", "left")
@@ -282,33 +295,40 @@ def similarity_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHING
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT,
                          size: int = SHINGLE) -> DataFrame:
-    """The rows of ``docs``, with all columns, without all but one document of each group.
+    """The rows of ``docs``, with all columns, without all but one row of each group.
 
-    The document with the smallest doc_id stays.  Rows without a doc_id stay too.
+    The document with the smallest doc_id stays; one without a doc_id stays only
+    if no other of its group has one.  Of a document that comes several times, one
+    row stays.  Texts without words are in no group and all stay.
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "other-copies")
-    (similarity_groups(docs, percent, size).where("component_id <> doc_id").select("doc_id").distinct()
-     .write.parquet(path))
+    rows = linked_rows(docs, percent, size).where("group is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy")
+    kept = (rows.groupBy("group").agg(F.min(order).alias("least"), F.count("*").alias("n"))
+            .where("n > 1").select("group", F.col("least.copy").alias("kept")))
+    # Documents that go, and those of which only one row stays.
+    (rows.join(kept, "group").groupBy("copy")
+     .agg(F.max(F.col("copy") == F.col("kept")).alias("stays"), F.count("*").alias("n"))
+     .where("n > 1 or not stays").select("copy", "stays").write.parquet(path))
     others = spark.read.parquet(path)
 
-    def keys(ids: pa.Array) -> np.ndarray:
-        return mix(ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
-
-    def hashed(batches):
-        for batch in batches:
-            yield record_batch({"key": keys(batch["doc_id"]).view(np.int64)}, {"key": pa.int64()})
-
     # A filter of fixed size passes most documents at once; only those that it may hold are
     # moved to be compared with the list.
-    listed = spark.sparkContext.broadcast(key_filter(others.mapInArrow(hashed, "key long")))
+    listed = spark.sparkContext.broadcast(key_filter(others.withColumnRenamed("copy", "key")))
+    marked = docs.select(copy_key().alias("copy"), F.struct("*").alias("row"))
 
     def split(wanted: bool):
         def run(batches):
             for part in slices(batches):
-                yield part.filter(pa.array(in_filter(listed.value, keys(part["doc_id"])) == wanted))
-        return docs.mapInArrow(run, docs.schema)
-
-    return split(False).union(split(True).join(others, "doc_id", "left_anti").select(docs.columns))
+                keys = part["copy"].to_numpy().view(np.uint64)
+                yield part.filter(pa.array(in_filter(listed.value, keys) == wanted))
+        return marked.mapInArrow(run, marked.schema)
+
+    # Rows that are not listed get a number each, so that only listed ones are merged.
+    compared = (split(True).join(others, "copy", "left").where("stays is null or stays")
+                .withColumn("single", F.when(F.col("stays").isNull(), F.monotonically_increasing_id()))
+                .groupBy("copy", "single").agg(F.first("row").alias("row")))
+    return split(False).select("row.*").union(compared.select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:

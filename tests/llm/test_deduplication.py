@@ -133,7 +133,24 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.key or "" for r in kept.collect()) == ["", "b", "c", "d"]
+    assert sorted(r.key or "" for r in kept.collect()) == ["", "b", "d"]
+
+
+def test_one_row_of_repeated_rows_stays(spark):
+    text = "a text that was delivered several times over"
+    rows = [(1, text), (1, text), (1, text + " again"), (None, "no number at all"), (None, "no number at all"),
+            (2, None), (2, None), (3, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = jaccard_join.drop_near_duplicates(docs, percent=60)
+    found = sorted(((r.doc_id or 0, r.text or "") for r in kept.collect()))
+    assert [i for i, _ in found] == [0, 1, 2, 2, 3]
+
+
+def test_text_delivered_twice_is_not_cut_away(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    kept = remove_repeated_strings(remove_near_duplicates(spark, docs, ""))
+    assert [r.text for r in kept.collect()] == [text]
 
 
 def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
