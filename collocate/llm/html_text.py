@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -35,13 +36,23 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements, and words in class, id or role, that mark what surrounds an article.
-OUTSIDE = frozenset("nav footer aside form menu button dialog".split())
-OUTSIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
+OUTSIDE = frozenset("nav footer aside menu button dialog".split())
+OUTSIDE_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
     r"cookies?|disqus|footer|legal|login|menu|modal|nav\w*|newsletter|notices?|pagination|popup|"
     r"promo\w*|recommend\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
-INSIDE = frozenset(["article", "main"])
+    r"sponsor\w*|subscribe|toolbar|widget", re.I)
+#: Those of them whose elements hold articles of their own, such as comments.
+OTHER_ARTICLES = re.compile(r"comments?|disqus|recommend\w*|related|repl(?:y|ies)", re.I)
+#: Words that such names are combined with.  Others can turn the meaning round, as in
+#: no-sidebar or comments-open.
+COMPANIONS = frozenset(
+    "area article articles bar block body box button buttons entry form icons item items links list "
+    "page post posts section site stories story text title".split())
+#: Their names describe the whole page.
+PAGE = frozenset(["html", "body"])
+#: A form around one of these is the frame of a page and not a form to fill in.
+FRAMED = frozenset("article main h1".split())
 INSIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?=$|[\s_-])", re.I)
 
@@ -52,6 +63,9 @@ TOKENS = re.compile(
 ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?=$|[\s=/])|display\s*:\s*none", re.I)
 
+#: The place of what no article inside can change.
+NEVER = -2
+
 #: Pages that the classifier learns from, and the cost of separating two blocks.
 TRAINING_PAGES = 2_000
 ADJACENT, SAME_ELEMENT = 0.5, 0.5
@@ -62,6 +76,19 @@ SUREST = 6.0
 PRIOR = np.array([0.5, 4.0, -6.0, 0.3, -2.0, 0.3, 0.5])
 
 
+@lru_cache(maxsize=10_000)
+def named_place(labels: str) -> int:
+    """The place that names give if one of them, taken as a whole, stands for what
+    surrounds an article; otherwise 0."""
+    place = 0
+    for name in labels.split():
+        words = [w for w in re.split("[-_]+", name) if w and not w.isdigit()]
+        known = [w for w in words if OUTSIDE_WORD.fullmatch(w)]
+        if known and all(w in known or w.lower() in COMPANIONS for w in words):
+            place = min(place, NEVER if any(map(OTHER_ARTICLES.fullmatch, known)) else -1)
+    return place
+
+
 @dataclass
 class Block:
     text: str
@@ -83,9 +110,15 @@ def page_blocks(html: str) -> list[Block]:
 
     Character references are decoded and white space becomes single spaces.
     Unclosed and wrongly nested elements are closed where their parents end.
+
+    An article inside elements whose names say otherwise is an article still, but only
+    those with the fewest such elements around them: the others are teasers.
     """
-    blocks: list[Block] = []
-    open_elements: list[tuple[str, int, int]] = [("", 0, 0)]  # name, number, place
+    found: list[tuple] = []
+    # Name, number, place, misleading names around it, and the form that it is in.
+    open_elements: list[tuple[str, int, int, int, int]] = [("", 0, 0, 0, 0)]
+    frames: set[int] = set()  # forms around the page
+    fewest = None
     pieces: list[str] = []
     linked = number = links = at = 0
 
@@ -95,8 +128,8 @@ def page_blocks(html: str) -> list[Block]:
         if text:
             holder = next(e for e in reversed(open_elements) if e[0] in BLOCKS or not e[0])
             above = open_elements[max(open_elements.index(holder) - 1, 0)]
-            blocks.append(Block(text, open_elements[-1][2], above[1], min(1.0, linked / len(text)),
-                                holder[0] in ("h1", "h2", "h3")))
+            found.append((text, open_elements[-1][2:], above[1], min(1.0, linked / len(text)),
+                          holder[0] in ("h1", "h2", "h3")))
         pieces.clear()
         linked = 0
 
@@ -130,18 +163,34 @@ def page_blocks(html: str) -> list[Block]:
             number += 1
             rest = token["rest"]
             labels = " ".join("".join(m) for m in ATTRIBUTES.findall(rest)) if rest else ""
-            place = open_elements[-1][2]
-            if name in OUTSIDE or labels and OUTSIDE_WORDS.search(labels) or (
-                    name == "header" and place <= 0) or rest and HIDDEN_ATTRIBUTE.search(rest):
-                place = -1
-            elif place == 0 and (name in INSIDE or labels and INSIDE_WORDS.search(labels)):
+            place, around, form = open_elements[-1][2:]
+            if name in FRAMED:
+                frames.update(e[4] for e in open_elements)
+            if name in OUTSIDE or name == "header" and place <= 0 or rest and HIDDEN_ATTRIBUTE.search(rest):
+                place = NEVER
+            elif place == NEVER or name in PAGE:
+                pass
+            elif labels and (named := named_place(labels)):
+                place, around = named, around + 1
+            elif name == "main":
+                place, around = 1, 0
+            elif name == "article":
+                place, fewest = 1, around if fewest is None else min(fewest, around)
+            elif place == 0 and labels and INSIDE_WORDS.search(labels):
                 place = 1
+            if name == "form":
+                form = number
             if not rest.endswith("/"):
-                open_elements.append((name, number, place))
+                open_elements.append((name, number, place, around, form))
         links = any(e[0] == "a" for e in open_elements) if name == "a" or name in BLOCKS else links
     take(html[at:])
     close()
-    return blocks
+
+    def final(place: int, around: int, form: int) -> int:
+        filled_in = form and form not in frames
+        return -1 if place < 0 or filled_in or around > (fewest or 0) else place
+
+    return [Block(text, final(*where), *others) for text, where, *others in found]
 
 
 def cheapest_cut(costs: np.ndarray, edges: list[tuple[int, int, float]]) -> np.ndarray:

@@ -101,6 +101,22 @@ def test_main_text(spark):
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "u", "", 0), (2, None, "Only text here.", 15)]
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<body class="single has-sidebar"><article>', "</article>"),
+    ('<body class="sidebar"><article>', "</article>"),
+    ('<div class="no-sidebar"><article class="post comments-open">', "</article></div>"),
+    ('<div class="widget"><article>', "</article></div>"),
+    ('<div id="search"><main>', "</main></div>"),
+    ('<main><div class="widget"><article>', "</article></div></main>"),
+    ('<form action="/"><div class="menu">Home</div><article>', "</article></form>"),
+])
+def test_articles_in_misleading_elements(before, after):
+    text = "The story begins here and goes on for a while."
+    comments = '<div class="comments"><article>I liked this one a lot, thank you.</article></div>'
+    search = "<form><p>Type the words that you are looking for.</p></form>"
+    assert main_text(f"{before}<p>{text}</p>{comments}{after}{search}") == text
+
+
 def test_cut_is_the_cheapest():
     rnd = random.Random(2)
     for _ in range(60):
