@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from collocate.llm.text import read_table, record_batch, slices
 
-#: Elements whose content is never text.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
+#: Elements whose content is never text.  Annotations repeat a formula in another notation.
+HIDDEN = ("script|style|noscript|template|svg|annotation-xml|annotation|iframe|object|canvas|textarea|"
+          "select|title")
+#: Those that a slash at the end of the start tag closes; in others it means nothing.
+CLOSED_BY_SLASH = "svg|annotation-xml|annotation"
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -57,7 +60,8 @@ INSIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?=$|[\s_-])", re.I)
 
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + HIDDEN + r")\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:" + CLOSED_BY_SLASH + r")(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?<=/)>"
+    r"|<(?P<hidden>" + HIDDEN + r")(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
     re.I | re.S)
 ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)

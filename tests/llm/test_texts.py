@@ -117,6 +117,17 @@ def test_articles_in_misleading_elements(before, after):
     assert main_text(f"{before}<p>{text}</p>{comments}{after}{search}") == text
 
 
+@pytest.mark.parametrize("inside, text", [
+    ('<svg/>', ""), ('<svg class="icon" viewBox="0 > 1" />', ""), ("<math/>", ""),
+    ("<svg><title>Icon</title><text>drawn</text></svg>", ""), ("<svg-icon></svg-icon>", ""),
+    ("<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow>"
+     '<annotation encoding="application/x-tex">a = 2</annotation></semantics></math>', "a=2"),
+])
+def test_formulas_and_empty_pictures(inside, text):
+    page = f"<article><p>We know that {inside} holds in this case.</p><p>The story goes on.</p></article>"
+    assert main_text(page) == " ".join(f"We know that {text} holds in this case.".split()) + "\nThe story goes on."
+
+
 def test_cut_is_the_cheapest():
     rnd = random.Random(2)
     for _ in range(60):
