@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collocate.sources.tables_out import read_saved, save_partitioned
+
 # The whole field; ``$`` would also accept a line end after the digits.
 DIGITS = r"\A[0-9]+\z"
 
@@ -25,6 +27,7 @@ QUARANTINE_COLS = ["shard", "rec_key", "line_no", "lang", "corpus", "text"]
 QUARANTINE_SCHEMA = ("shard string, rec_key bigint, line_no int, lang string, corpus string, "
                      "text string")
 _LINE_SCHEMA = PARSED_SCHEMA + ", text string, status string"
+_FOLDERS = ["status", "lang", "corpus"]
 
 
 def split_lines(records: DataFrame) -> DataFrame:
@@ -84,18 +87,18 @@ def save_parsed(records: DataFrame, out: str, strict: bool = False,
     without rows is empty.
     """
     lines = _split_output(classify_lines(split_lines(records), strict))
-    lines.write.mode(mode).partitionBy("status", "lang", "corpus").parquet(out)
+    save_partitioned(lines, out, _FOLDERS, _LINE_SCHEMA, mode)
     spark = records.sparkSession
     return read_parsed(spark, out), read_quarantine(spark, out)
 
 
 def read_parsed(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.schema(_LINE_SCHEMA).parquet(out)
+    return (read_saved(spark, out, _FOLDERS, _LINE_SCHEMA)
             .where("status = 'parsed'").select(*PARSED_COLS))
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.schema(_LINE_SCHEMA).parquet(out)
+    return (read_saved(spark, out, _FOLDERS, _LINE_SCHEMA)
             .where("status = 'malformed'").select(*QUARANTINE_COLS))
 
 

@@ -10,18 +10,25 @@ splittable, so a large file is read by many tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 RECORD_COLUMNS = ["rec_key", "lang", "corpus", "shard", "value"]
+_RECORD = StructType().add("rec_key", LongType()).add("value", StringType())
 
 
 def read_ngram_sequencefile(spark: SparkSession, path: str, lang: str, corpus: str) -> DataFrame:
     """(rec_key, lang, corpus, shard, value) rows of the SequenceFiles at ``path``.
 
-    ``shard`` is the path given, since a SequenceFile record does not name
-    its file; pass one file (or one delivery) per call to keep them apart.
+    ``path`` may be a file, a folder or a glob; ``shard`` is the file that a record
+    comes from, so that a quarantined line can be found again.
     """
+    # One at a time: with batches, the task would be past a file's end at its last records.
     pairs = spark.sparkContext.sequenceFile(
-        path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
-    rows = pairs.map(lambda kv: (int(kv[0]), lang, corpus, path, kv[1]))
-    return spark.createDataFrame(
-        rows, "rec_key bigint, lang string, corpus string, shard string, value string")
+        path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text", batchSize=1)
+    # createDataFrame would send every record through a Python function.  Its last step
+    # alone keeps them in the JVM, where the task also knows which file it reads.
+    rows = spark.sparkContext._jvm.SerDeUtil.toJavaArray(pairs._to_java_object_rdd())
+    records = DataFrame(spark._jsparkSession.applySchemaToPythonRDD(rows.rdd(), _RECORD.json()), spark)
+    return records.select("rec_key", F.lit(lang).alias("lang"), F.lit(corpus).alias("corpus"),
+                          F.input_file_name().alias("shard"), "value")

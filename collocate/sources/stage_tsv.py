@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collocate.sources.tables_out import folder_label, label_of_folder
+
 # Columns of each stage: the key columns, then the value columns.
 STAGE_LAYOUTS = {
     "unigrams": (["word"], ["c"]),
@@ -42,7 +44,7 @@ def stage_lines(df: DataFrame, stage: str) -> Column:
 
 def write_stage_tsv(df: DataFrame, path: str, stage: str, mode: str = "errorifexists") -> None:
     """Save ``df`` (with a lang column) as stage text files, one folder per language."""
-    (df.select("lang", stage_lines(df, stage).alias("value"))
+    (df.select(folder_label("lang").alias("lang"), stage_lines(df, stage).alias("value"))
      .write.mode(mode).partitionBy("lang").text(path))
 
 
@@ -55,7 +57,8 @@ def read_stage_tsv(spark: SparkSession, paths: str | list[str], stage: str,
     """
     keys, values = STAGE_LAYOUTS[stage]
     if lang is None:
-        lines = spark.read.schema("value string, lang string").text(paths)
+        lines = (spark.read.schema("value string, lang string").text(paths)
+                 .withColumn("lang", label_of_folder("lang")))
     else:
         lines = spark.read.text(paths).withColumn("lang", F.lit(lang))
     fields = F.split("value", "\t")
