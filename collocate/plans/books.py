@@ -22,14 +22,14 @@ from collocate.sources.stopwords import clean_stop_list
 CONTEXT = 5
 
 
-def _dated_books(spark: SparkSession, base: str) -> DataFrame:
+def dated_books(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_books(spark, base).dropna(subset=["lang", "pub_year", "text"])
 
 
-def _top_of_books(spark: SparkSession, base: str) -> DataFrame:
+def top_of_books(spark: SparkSession, base: str) -> DataFrame:
     """The 100 best pairs of every language and decade of the books, saved."""
     stop = clean_stop_list(tables.read_all_stop_words(spark, base))
-    words, pairs = decade_counts_from_documents(_dated_books(spark, base), stop,
+    words, pairs = decade_counts_from_documents(dated_books(spark, base), stop,
                                                 year=F.col("pub_year"))
     return top_collocations(CollocationPipeline(None, None, stop, unigram_counts=words,
                                                 bigram_counts=pairs))
@@ -38,7 +38,7 @@ def _top_of_books(spark: SparkSession, base: str) -> DataFrame:
 def collocation_cross_language_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Shared borrowings: pairs spelled alike that are top collocations of two
     languages in the same decade, with their rank and score in both."""
-    top = _top_of_books(spark, base).select("decade", "w1", "w2", "lang", "rank", "llr")
+    top = top_of_books(spark, base).select("decade", "w1", "w2", "lang", "rank", "llr")
 
     def side(name: str) -> DataFrame:
         return top.withColumnsRenamed({c: f"{c}_{name}" for c in ("lang", "rank", "llr")})
@@ -75,8 +75,8 @@ def word_places(books: DataFrame, context: int = CONTEXT) -> DataFrame:
 def collocation_concordance(spark: SparkSession, base: str) -> DataFrame:
     """Every place where a top collocation of a decade occurs in that decade's
     books, with up to five words before and after it."""
-    top = _top_of_books(spark, base).select("lang", "decade", "rank", "w1", "w2")
-    return (word_places(_dated_books(spark, base))
+    top = top_of_books(spark, base).select("lang", "decade", "rank", "w1", "w2")
+    return (word_places(dated_books(spark, base))
             .join(broadcast_if_small(top), ["lang", "decade", "w1", "w2"])
             .select("book_id", "pos", "lang", "decade", "rank", "w1", "w2",
                     "left_context", "right_context"))

@@ -2,7 +2,7 @@
 
 from collocate.plans.collocations_sql import BI, STATS, STOP, UNI
 
-_BOOKS = r"""
+BOOKS = r"""
 segments AS (
   SELECT book_id, lang, pub_year, unnest(range(1, len(s) + 1)) AS segment_no,
          regexp_extract_all(unnest(s), '[^ ]+') AS tok
@@ -21,7 +21,7 @@ places AS (
 twogram_counts AS (
   SELECT lang, tok[i] || ' ' || tok[i + 1] AS gram, pub_year AS year, 1 AS match_count FROM places
 ),"""
-_TOP = ("WITH" + _BOOKS + STOP.replace(
+_TOP = ("WITH" + BOOKS + STOP.replace(
     "FROM stop_words", "FROM (FROM stop_words UNION ALL FROM extra_stop_words)")
     + "," + UNI + "," + BI + "," + STATS)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from collocate.plans import books, books_sql, deliveries, deliveries_sql
+from collocate.plans import books, books_sql, deliveries, deliveries_sql, lexicon, lexicon_sql
 from collocate.plans import collocations as col
 from collocate.plans import collocations_sql as col_sql
 from collocate.plans import reports as rep
@@ -60,6 +60,9 @@ CASES = [
     (books.collocation_concordance, books_sql.COLLOCATION_CONCORDANCE),
     (deliveries.clean_yearly_counts, deliveries_sql.CLEAN_YEARLY_COUNTS),
     (deliveries.top_collocation_revisions, deliveries_sql.TOP_COLLOCATION_REVISIONS),
+    (lexicon.next_word_probabilities, lexicon_sql.NEXT_WORD_PROBABILITIES),
+    (lexicon.gapped_collocations_by_decade, lexicon_sql.GAPPED_COLLOCATIONS_BY_DECADE),
+    (lexicon.collocation_dictionary, lexicon_sql.COLLOCATION_DICTIONARY),
 ]
 
 
