@@ -52,17 +52,22 @@ def find_words(data: np.ndarray, texts: np.ndarray,
     return starts, ends, np.searchsorted(starts, texts)
 
 
+#: Powers that are kept for the next call: 16 bytes each.
+KEPT_POWERS = 5 << 19
 _powers = np.ones((2, 1), np.uint64)
 
 
 def powers(n: int) -> np.ndarray:
     """Powers of the base (row 0) and of its inverse (row 1), for exponents below ``n``."""
     global _powers
-    if _powers.shape[1] < n:
-        grown = np.empty((2, n + n // 4), np.uint64)
-        grown[:, 0], grown[0, 1:], grown[1, 1:] = 1, BASE, INVERSE
-        _powers = np.multiply.accumulate(grown, axis=1)
-    return _powers[:, :n]
+    if _powers.shape[1] >= n:
+        return _powers[:, :n]
+    grown = np.empty((2, max(n, min(n + n // 4, KEPT_POWERS))), np.uint64)
+    grown[:, 0], grown[0, 1:], grown[1, 1:] = 1, BASE, INVERSE
+    np.multiply.accumulate(grown, axis=1, out=grown)
+    if grown.shape[1] <= KEPT_POWERS:  # a single long text does not hold memory for good
+        _powers = grown
+    return grown[:, :n]
 
 
 def running_sums(symbols: np.ndarray) -> np.ndarray:

@@ -18,22 +18,34 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import unicodedata
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
+from collocate.llm.arrays import SYMBOLS, byte_class, find_words, range_hashes, running_sums, text_bytes
 from collocate.llm.text import id_and_text, read_table, record_batch, slices, tokenizer_json
 
 VOCABULARY = "word_bpe_49k.json"
 #: The last symbol of a word is another symbol than the same byte inside a word.
 WORD_END = 0x1000
-#: Entries kept of each lookup table of a task before it starts afresh.
-CACHE_ENTRIES = 600_000
+#: Entries kept of each lookup table of a task before it forgets some.
+CACHE_ENTRIES = 1_000_000
+#: Texts are cut into pieces at spaces and line feeds, and between bytes of the kinds 1 and 2.
+PIECE_BYTES = ~byte_class([(10, 10), (32, 32)])
+KIND = (byte_class([(48, 57), (65, 90), (97, 122)]) + 2 * byte_class([(ord(c), ord(c)) for c in ".,;:!?()-"])
+        ).astype(np.uint8)
+#: White space, and characters that count as such in some versions of Unicode.
+BLANK = regex.compile(r"[\s\x00-\x20\x7f-\xa0\u180e\u200b-\u200f\u2060\ufeff]")
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+#: Bytes of text that are encoded at once.
+SLICE_BYTES = 1 << 20
 
 
 def _byte_symbols() -> list[str]:
@@ -59,8 +71,14 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.split_special = regex.compile(
             "(" + "|".join(regex.escape(s) for s in self.special) + ")") if self.special else None
-        self.pattern = regex.compile(
-            data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        first = data["pre_tokenizer"]["pretokenizers"][0]
+        self.pattern = regex.compile(first["pattern"]["Regex"])
+        # Which letters there are depends on the version of Unicode, so the library itself
+        # splits what is not ASCII.
+        self.library = Tokenizer.from_str(json.dumps(data | {
+            "added_tokens": [], "pre_tokenizer": first, "post_processor": None, "decoder": None,
+            "truncation": None, "padding": None,
+            "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.strings = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for token, i in [*vocab.items(), *self.special.items()]:
             self.strings[i] = token
@@ -169,13 +187,35 @@ class WordEncoder:
             if len(pieces) > 1:
                 return [w for piece in pieces for w in
                         ([piece] if piece in self.special else self.split(piece))]
-        if not text.isascii():  # each letter is lower-cased by itself, sigma too
-            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
-        return self.pattern.findall(text.lower())
+        if text.isascii():
+            return self.pattern.findall(text.lower())
+        text = self.library.normalizer.normalize_str(text)
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
+    def split_all(self, pieces: list[str]) -> list[list[str]]:
+        """``split`` for many short pieces: those without white space are split together."""
+        out: list[list[str]] = [[]] * len(pieces)
+        together = []
+        for i, piece in enumerate(pieces):
+            if piece.isascii():
+                out[i] = [piece] if piece.isalpha() and piece.islower() else self.split(piece)
+            elif "<" in piece or BLANK.search(piece):
+                out[i] = self.split(piece)
+            else:
+                together.append(i)
+        if together:
+            text = self.library.normalizer.normalize_str(" ".join([pieces[i] for i in together]))
+            place, end, words = iter(together), -1, []
+            for word, (start, stop) in self.library.pre_tokenizer.pre_tokenize_str(text):
+                if start != end:  # after a space the next piece begins
+                    words = out[next(place)] = []
+                words.append(word)
+                end = stop
+        return out
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text."""
-        return next(PieceTable(self, self.encode_words).encode([text]))
+        return next(PieceTable(self, self.encode_words).encode(pa.array([text])))
 
     def special_words(self) -> dict[str, bytes]:
         """Ids of the special tokens, by token."""
@@ -187,44 +227,77 @@ class WordEncoder:
 
 
 class PieceTable:
-    """Ids of whole texts from ids of their distinct words.
+    """Ids of whole texts from ids of their distinct pieces.
 
-    No word spans a space or a line feed, so texts are cut there.  Each distinct
-    piece is split into words once, and ``encode_words`` gets each distinct word
-    once.  Both tables start afresh when they are full.
+    No word spans a space or a line feed, nor a place where a letter or digit and a
+    stop or bracket meet, so texts are cut there.  Pieces are known by their hashes.
+    Each distinct one is split into words once, and ``encode_words`` gets those.
+    When the table is full, the pieces that fewest slices of texts had are forgotten.
     """
 
     def __init__(self, encoder: WordEncoder, encode_words):
         self.encoder, self.encode_words = encoder, encode_words
-        self.pieces: dict[str, bytes] = {}
+        self.keys = np.zeros(0, np.uint64)  # sorted; the arrays below go with it
+        self.start, self.size, self.used = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, "<u4")
         self.words: dict[str, bytes] = {}
 
-    def _words_of(self, piece: str) -> list[str]:
-        word = piece.lower()
-        if piece.isascii():  # most pieces are a word, or a word and a full stop or comma
-            if word.isalpha():
-                return [word]
-            if word[:-1].isalpha() and word[-1] in ".,":
-                return [word[:-1], word[-1]]
-        return self.encoder.split(piece)
-
-    def encode(self, texts: list[str]):
-        """The ids of each text, in order."""
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        distinct = set().union(*cut)
-        if len(self.pieces) > CACHE_ENTRIES:
-            self.pieces.clear()
-        if len(self.words) > CACHE_ENTRIES:
+    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
+        """Add the ids of new pieces."""
+        if len(self.words) > CACHE_ENTRIES // 4:
             self.words.clear()
-        fresh = {piece: self._words_of(piece) for piece in distinct.difference(self.pieces)}
-        self.words |= self.encoder.special_words()
-        self.words |= self.encode_words(set().union(*fresh.values()).difference(self.words))
+        split = self.encoder.split_all(b"\n".join(pieces).decode().split("\n"))
         known = self.words
-        self.pieces |= {piece: known[words[0]] if len(words) == 1 else
-                        b"".join([known[word] for word in words])
-                        for piece, words in fresh.items()}
-        for pieces in cut:
-            yield np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), "<u4")
+        known |= self.encoder.special_words()
+        known |= self.encode_words(set(chain.from_iterable(split)).difference(known))
+        found = [known[words[0]] if len(words) == 1 else b"".join([known[word] for word in words])
+                 for words in split]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        start = np.cumsum(size) - size + len(self.ids)
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(found), "<u4"))
+        order = np.argsort(joined := np.append(self.keys, keys), kind="stable")
+        self.keys = joined[order]
+        self.start, self.size = np.append(self.start, start)[order], np.append(self.size, size)[order]
+        self.used = np.append(self.used, np.zeros(len(keys), np.int64))[order]
+
+    def _forget(self) -> None:
+        kept = np.sort(np.argsort(-self.used, kind="stable")[:CACHE_ENTRIES // 2])
+        self.ids = self.ids[places(self.start[kept], self.size[kept])]
+        self.keys, self.size, self.used = self.keys[kept], self.size[kept], self.used[kept] // 2
+        self.start = np.cumsum(self.size) - self.size
+
+    def encode(self, column: pa.Array):
+        """The ids of each text of a column without NULLs, in order."""
+        if len(self.keys) > CACHE_ENTRIES:
+            self._forget()
+        data, texts = text_bytes(column)
+        # The strings of special tokens count only as they are written.
+        lower = data if b"<|" in data.tobytes() else LOWER[data]
+        starts, ends, _ = find_words(data, texts, PIECE_BYTES)
+        kind = KIND[data]
+        cuts = np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1
+        cuts = np.setdiff1d(cuts, texts, assume_unique=True)  # find_words has cut there
+        starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+        keys, first, piece = np.unique(range_hashes(running_sums(SYMBOLS[lower]), starts, ends),
+                                       return_index=True, return_inverse=True)
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(self.keys[at.clip(max=len(self.keys) - 1)] != keys if len(self.keys)
+                             else np.ones(len(keys), bool))
+        if len(new):
+            text = lower.tobytes()
+            self._learn(keys[new], [text[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            at = np.searchsorted(self.keys, keys)
+        self.used[at] += 1
+        size = self.size[at][piece]
+        ids = self.ids[places(self.start[at][piece], size)]
+        until = np.append(0, np.cumsum(size))[np.searchsorted(starts, texts)].tolist()
+        for a, b in zip(until, until[1:]):
+            yield ids[a:b]
+
+
+def places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of ranges, one range after another."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
 @lru_cache(maxsize=2)
@@ -248,8 +321,8 @@ def bpe_round_trip(docs: DataFrame, spec: str) -> DataFrame:
     def run(batches):
         table = piece_table(shared.value)
         decode = table.encoder.decode
-        for part in slices(batches, 4 << 20):
-            ids = list(table.encode(part["text"].to_pylist()))
+        for part in slices(batches, SLICE_BYTES):
+            ids = list(table.encode(part["text"]))
             yield record_batch({"doc_id": part["doc_id"], "ids": [i.tobytes() for i in ids],
                                 "decoded": [decode(i) for i in ids]},
                                {"doc_id": pa.int64(), "ids": pa.binary(), "decoded": pa.string()})
@@ -265,9 +338,9 @@ def bpe_digests(docs: DataFrame, spec: str) -> DataFrame:
     def run(batches):
         table = piece_table(shared.value)
         decode = table.encoder.decode
-        for part in slices(batches, 4 << 20):
+        for part in slices(batches, SLICE_BYTES):
             counts, of_ids, of_text = [], [], []
-            for ids in table.encode(part["text"].to_pylist()):
+            for ids in table.encode(part["text"]):
                 counts.append(len(ids))
                 of_ids.append(hashlib.sha256(ids).hexdigest())
                 of_text.append(hashlib.sha256(decode(ids).encode()).hexdigest())

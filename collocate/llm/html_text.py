@@ -11,7 +11,7 @@ surroundings.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import defaultdict, deque
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from collocate.llm.text import read_table, record_batch, slices
 
 #: Elements whose content is never text.  Annotations repeat a formula in another notation.
-HIDDEN = ("script|style|noscript|template|svg|annotation-xml|annotation|iframe|object|canvas|textarea|"
-          "select|title")
+HIDDEN = frozenset("script style noscript template svg annotation-xml annotation iframe object canvas textarea "
+                   "select title".split())
 #: Those that a slash at the end of the start tag closes; in others it means nothing.
-CLOSED_BY_SLASH = "svg|annotation-xml|annotation"
+CLOSED_BY_SLASH = frozenset("svg annotation-xml annotation".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -56,16 +56,20 @@ COMPANIONS = frozenset(
 PAGE = frozenset(["html", "body"])
 #: A form around one of these is the frame of a page and not a form to fill in.
 FRAMED = frozenset("article main h1".split())
+HEADINGS = frozenset("h1 h2 h3".split())
 INSIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?=$|[\s_-])", re.I)
 
+#: What follows a tag's name.  A quote opens a value only after an equals sign, and a tag
+#: that does not end takes the rest of the page, so no part of a page is read twice.
+REST = r"(?:[^>=]|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))?)*+"
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:" + CLOSED_BY_SLASH + r")(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?<=/)>"
-    r"|<(?P<hidden>" + HIDDEN + r")(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
-    re.I | re.S)
-ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?=$|[\s=/])|display\s*:\s*none", re.I)
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(?P<name>[a-z][^\s/>]*)(?P<rest>" + REST + r")(?:>|\Z)"
+    r"|</(?P<end>[a-z][^\s/>]*)[^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
+HIDDEN_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I) for name in HIDDEN}
+ATTRIBUTES = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]*)))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 #: The place of what no article inside can change.
 NEVER = -2
@@ -93,6 +97,18 @@ def named_place(labels: str) -> int:
     return place
 
 
+def named_attributes(rest: str) -> tuple[str, bool]:
+    """The class, id and role of a tag, and whether it is not shown."""
+    labels, hidden = [], False
+    for name, *values in ATTRIBUTES.findall(rest):
+        name = name.lower()
+        if name in ("class", "id", "role"):
+            labels.append("".join(values))
+        elif name == "hidden" or name == "style" and NOT_SHOWN.search("".join(values)):
+            hidden = True
+    return " ".join(labels), hidden
+
+
 @dataclass
 class Block:
     text: str
@@ -109,92 +125,125 @@ class Block:
             self.text[-1:] in ".!?:;…”\"", self.heading])
 
 
+@dataclass(slots=True)
+class Element:
+    """An open element, with what it takes over from those around it."""
+
+    name: str = ""
+    number: int = 0
+    place: int = 0
+    around: int = 0      # misleading names around an article
+    forms: tuple = ()    # the form that it is in, and the same of that form
+    linked: bool = False
+    silent: bool = False  # a button, or not shown
+    block: int = 0       # where the nearest block stands among the open elements
+    above: int = 0       # the number of the element that holds that block
+    heading: bool = False
+
+
 def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks of text of a page in its order.
 
     Character references are decoded and white space becomes single spaces.
-    Unclosed and wrongly nested elements are closed where their parents end.
+    Unclosed and wrongly nested elements are closed where their parents end.  The
+    time needed grows with the length of the page, however broken it is.
 
     An article inside elements whose names say otherwise is an article still, but only
     those with the fewest such elements around them: the others are teasers.
     """
     found: list[tuple] = []
-    # Name, number, place, misleading names around it, and the form that it is in.
-    open_elements: list[tuple[str, int, int, int, int]] = [("", 0, 0, 0, 0)]
+    elements, where = [Element()], defaultdict(list)  # where those of a name stand
     frames: set[int] = set()  # forms around the page
-    fewest = None
-    pieces: list[str] = []
-    linked = number = links = at = 0
+    fewest, pieces = None, []
+    linked = number = at = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            holder = next(e for e in reversed(open_elements) if e[0] in BLOCKS or not e[0])
-            above = open_elements[max(open_elements.index(holder) - 1, 0)]
-            found.append((text, open_elements[-1][2:], above[1], min(1.0, linked / len(text)),
-                          holder[0] in ("h1", "h2", "h3")))
+            last = elements[-1]
+            found.append((text, (last.place, last.around, last.forms), last.above, min(1.0, linked / len(text)),
+                          last.heading))
         pieces.clear()
         linked = 0
 
     def take(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and not elements[-1].silent:
             pieces.append(text)
-            linked += len(text) if links else 0
+            linked += len(text) if elements[-1].linked else 0
 
-    for token in TOKENS.finditer(html):
+    def end_from(place: int) -> None:
+        while len(elements) > place:
+            where[elements.pop().name].pop()
+
+    while token := TOKENS.search(html, at):
         take(html[at:token.start()])
         at = token.end()
-        name = (token["name"] or "").lower()
-        if not name:
+        if token["end"]:
+            name = token["end"].lower()
+            if name in BLOCKS:
+                close()
+            # An inline end tag closes nothing outside its block.
+            if where[name] and (name in BLOCKS or where[name][-1] > elements[-1].block):
+                end_from(where[name][-1])
+            continue
+        if not token["name"]:
+            continue
+        name, rest, last = token["name"].lower(), token["rest"], elements[-1]
+        closed = rest.endswith("/")
+        if name in HIDDEN:
+            if not (closed and name in CLOSED_BY_SLASH):
+                end = HIDDEN_END[name].search(html, at)
+                at = end.end() if end else len(html)
             continue
         if name == "br":
-            pieces.append(" ")
+            take(" ")
             continue
         if name in BLOCKS:
             close()
-        if token["end"]:
-            for i in range(len(open_elements) - 1, 0, -1):
-                if open_elements[i][0] == name:
-                    del open_elements[i:]
-                    break
-                if name not in BLOCKS and open_elements[i][0] in BLOCKS:
-                    break  # an inline end tag closes nothing outside its block
-        elif name not in VOID:
-            if name in CLOSES and open_elements[-1][0] in CLOSES[name]:
-                open_elements.pop()
-            number += 1
-            rest = token["rest"]
-            labels = " ".join("".join(m) for m in ATTRIBUTES.findall(rest)) if rest else ""
-            place, around, form = open_elements[-1][2:]
-            if name in FRAMED:
-                frames.update(e[4] for e in open_elements)
-            if name in OUTSIDE or name == "header" and place <= 0 or rest and HIDDEN_ATTRIBUTE.search(rest):
-                place = NEVER
-            elif place == NEVER or name in PAGE:
-                pass
-            elif labels and (named := named_place(labels)):
-                place, around = named, around + 1
-            elif name == "main":
-                place, around = 1, 0
-            elif name == "article":
-                place, fewest = 1, around if fewest is None else min(fewest, around)
-            elif place == 0 and labels and INSIDE_WORDS.search(labels):
-                place = 1
-            if name == "form":
-                form = number
-            if not rest.endswith("/"):
-                open_elements.append((name, number, place, around, form))
-        links = any(e[0] == "a" for e in open_elements) if name == "a" or name in BLOCKS else links
+        if name in VOID:
+            continue
+        if name in CLOSES and last.name in CLOSES[name]:
+            end_from(len(elements) - 1)
+            last = elements[-1]
+        number += 1
+        labels, hidden = named_attributes(rest) if rest else ("", False)
+        place, around, forms = last.place, last.around, last.forms
+        if name in FRAMED:
+            form = forms
+            while form and form[0] not in frames:
+                frames.add(form[0])
+                form = form[1]
+        hidden = hidden and name not in PAGE
+        if name in OUTSIDE or name == "header" and place <= 0 or hidden:
+            place = NEVER
+        elif place == NEVER or name in PAGE:
+            pass
+        elif labels and (named := named_place(labels)):
+            place, around = named, around + 1
+        elif name == "main":
+            place, around = 1, 0
+        elif name == "article":
+            place, fewest = 1, around if fewest is None else min(fewest, around)
+        elif place == 0 and labels and INSIDE_WORDS.search(labels):
+            place = 1
+        if not closed:
+            is_block = name in BLOCKS
+            where[name].append(len(elements))
+            elements.append(Element(
+                name, number, place, around, (number, forms) if name == "form" else forms,
+                last.linked or name == "a", last.silent or hidden or name == "button",
+                len(elements) if is_block else last.block, last.number if is_block else last.above,
+                name in HEADINGS if is_block else last.heading))
     take(html[at:])
     close()
 
-    def final(place: int, around: int, form: int) -> int:
-        filled_in = form and form not in frames
+    def final(place: int, around: int, forms: tuple) -> int:
+        filled_in = forms and forms[0] not in frames
         return -1 if place < 0 or filled_in or around > (fewest or 0) else place
 
-    return [Block(text, final(*where), *others) for text, where, *others in found]
+    return [Block(text, final(*around), *others) for text, around, *others in found]
 
 
 def cheapest_cut(costs: np.ndarray, edges: list[tuple[int, int, float]]) -> np.ndarray:

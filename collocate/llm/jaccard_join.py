@@ -35,7 +35,10 @@ LOWER[65:91] += 32
 REGION = 4_000
 #: Documents that are compared without further pivots, and pivots of a region.
 SMALL, PIVOTS = 24, 4
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+#: Bits of the keys that the filter of repeated ones is made from, the keys that a task
+#: gathers before it sends them, and those that are to be counted together.
+KEY_BITS, SENT_KEYS, COUNTED_KEYS = 44, 2 << 20, 1 << 20
 PREFIX = np.uint64(0xFFFFFFFFFFFF0000)
 
 
@@ -157,6 +160,52 @@ def copy_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def repeated_keys(texts: DataFrame, keys_of) -> DataFrame:
+    """The keys (column key) that ``keys_of`` gives more than once for the batches of
+    ``texts``.  Most occur once: they travel packed, by their first bits, four bytes each."""
+    expected = texts.count() * 200
+    first = min(max(expected // COUNTED_KEYS, 256).bit_length(), KEY_BITS - 12)
+    low = np.uint64(KEY_BITS - first)
+
+    def packed_keys(pending: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *pending]))
+        group, start = np.unique(keys >> low, return_index=True)
+        parts = np.split((keys & np.uint64((1 << int(low)) - 1)).astype("<u4" if low <= 32 else "<u8"), start[1:])
+        return record_batch({"first": group.astype(np.int64), "rest": [p.tobytes() for p in parts[:len(group)]]},
+                            {"first": pa.int64(), "rest": pa.binary()})
+
+    def send(batches):
+        pending, n = [], 0
+        for keys in keys_of(batches):
+            pending.append(keys)
+            n += len(keys)
+            if n > SENT_KEYS:
+                yield packed_keys(pending)
+                pending, n = [], 0
+        yield packed_keys(pending)
+
+    def count(batches):
+        latest, pending = None, []
+
+        def twice():
+            keys = np.sort(np.frombuffer(b"".join(pending), "<u4" if low <= 32 else "<u8")).astype(np.uint64)
+            keys = np.unique(keys[1:][keys[1:] == keys[:-1]]) | np.uint64(latest) << low
+            return record_batch({"key": keys.astype(np.int64)}, {"key": pa.int64()})
+
+        for batch in batches:
+            for group, rest in zip(batch["first"].to_pylist(), batch["rest"].to_pylist()):
+                if group != latest and pending:
+                    yield twice()
+                    pending = []
+                latest = group
+                pending.append(rest)
+        if pending:
+            yield twice()
+
+    return (texts.mapInArrow(send, "first long, rest binary").repartition("first").sortWithinPartitions("first")
+            .mapInArrow(count, "key long"))
+
+
 def linked_rows(docs: DataFrame, percent: int, size: int) -> DataFrame:
     """doc_id, copy (its ``copy_key``), n_shingles and group of every row of ``docs``.
 
@@ -168,23 +217,20 @@ def linked_rows(docs: DataFrame, percent: int, size: int) -> DataFrame:
         return int(mix(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True)
                        + np.uint64(len(shingles))).view(np.int64)[0])
 
+    texts = id_and_text(docs)
+
+    def short_key(keys: np.ndarray) -> np.ndarray:
+        return keys >> np.uint64(64 - KEY_BITS)  # enough for the filter
+
     def all_keys(batches):
         seen = set()  # equal sets have equal keys
         for part in slices(batches, SLICE_BYTES):
-            keys = [np.zeros(0, np.uint64)]
             for shingles in shingle_sets(part["text"], size):
                 if len(shingles) and (own := fingerprint(shingles)) not in seen:
                     seen.add(own)
-                    keys.append(signatures(shingles, bounds, percent))
-            yield record_batch({"key": short_key(np.concatenate(keys)).view(np.int64)},
-                               {"key": pa.int64()})
-
-    def short_key(keys: np.ndarray) -> np.ndarray:
-        return keys >> np.uint64(20)  # enough for the filter
+                    yield short_key(signatures(shingles, bounds, percent))
 
-    texts = id_and_text(docs)
-    repeated = spark.sparkContext.broadcast(key_filter(
-        texts.mapInArrow(all_keys, "key long").groupBy("key").count().where("count > 1")))
+    repeated = spark.sparkContext.broadcast(key_filter(repeated_keys(texts, all_keys)))
 
     def candidates(batches):
         seen = set()
@@ -315,20 +361,19 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT,
     # A filter of fixed size passes most documents at once; only those that it may hold are
     # moved to be compared with the list.
     listed = spark.sparkContext.broadcast(key_filter(others.withColumnRenamed("copy", "key")))
-    marked = docs.select(copy_key().alias("copy"), F.struct("*").alias("row"))
 
-    def split(wanted: bool):
-        def run(batches):
-            for part in slices(batches):
-                keys = part["copy"].to_numpy().view(np.uint64)
-                yield part.filter(pa.array(in_filter(listed.value, keys) == wanted))
-        return marked.mapInArrow(run, marked.schema)
+    @F.arrow_udf("boolean")
+    def may_go(copies: pa.Array) -> pa.Array:
+        return pa.array(in_filter(listed.value, copies.to_numpy().view(np.uint64)))
+
+    marked = (docs.select(copy_key().alias("copy"), F.struct("*").alias("row"))
+              .withColumn("may_go", may_go("copy")))
 
     # Rows that are not listed get a number each, so that only listed ones are merged.
-    compared = (split(True).join(others, "copy", "left").where("stays is null or stays")
+    compared = (marked.where("may_go").join(others, "copy", "left").where("stays is null or stays")
                 .withColumn("single", F.when(F.col("stays").isNull(), F.monotonically_increasing_id()))
                 .groupBy("copy", "single").agg(F.first("row").alias("row")))
-    return split(False).select("row.*").union(compared.select("row.*"))
+    return marked.where("not may_go").select("row.*").union(compared.select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -88,7 +88,7 @@ FILTER_BITS = 28
 HOT_ROWS, HOT_SHARE = 4_000, 1e-5
 #: Windows that segments around hot anchors are cut into.
 PIECE = 8
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Bytes of segments that are compared at once.
 SHARD_BYTES = 4 << 20
 

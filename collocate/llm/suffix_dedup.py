@@ -221,8 +221,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def run(batches):
         for part in slices(batches):
-            texts = []
-            for i, text in enumerate(part["text"].to_pylist()):
+            texts, row = [], part["row"]
+            for i, text in enumerate(row.field("text").to_pylist()):
                 gone, runs = covered(part["spans"], i, len((text or "").encode()))
                 if runs:
                     data = np.frombuffer(text.encode(), np.uint8)
@@ -230,13 +230,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     kept = ~np.logical_and.reduceat(gone, first)
                     text = data[np.repeat(kept, np.diff(np.append(first, len(data))))].tobytes().decode()
                 texts.append(text)
-            columns = {name: part[name] for name in schema.names} | {"text": pa.array(texts, pa.string())}
+            columns = {name: row.field(name) for name in schema.names} | {"text": pa.array(texts, pa.string())}
             if "n_chars" in columns:
                 columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts],
-                                              part["n_chars"].type)
+                                              row.field("n_chars").type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("_row"))
     return _with_spans(docs, rows, length).mapInArrow(run, schema)
 
 

@@ -14,6 +14,7 @@ order, by file part and by number within the part.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from functools import lru_cache
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from collocate.llm.bpe import VOCABULARY, PieceTable, WordEncoder
+from collocate.llm.bpe import SLICE_BYTES, VOCABULARY, PieceTable, WordEncoder
 from collocate.llm.text import id_and_text, read_table, record_batch, slices, tokenizer_json
 from collocate.session import new_work_dir
 
@@ -104,12 +105,13 @@ class Codes:
 
 
 def library_words(spec: str, encoder: WordEncoder):
-    """A function that encodes distinct words with the tokenizers library.
+    """A function that encodes distinct normalized words with the tokenizers library.
 
     Many words are encoded as one text.  Every word ends with a token that is
     marked as a word's end, which tells where to cut.
     """
-    tokenizer = Tokenizer.from_str(spec)
+    # What is normalized once more can change: a lower-cased letter may bring a mark of its own.
+    tokenizer = Tokenizer.from_str(json.dumps(json.loads(spec) | {"normalizer": None}))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     ends = np.array([s.endswith("</w>") for s in encoder.strings])
@@ -159,9 +161,9 @@ def write_token_file(docs: DataFrame, spec: str, path: str, end_id: int = END_ID
                                  "doc_ids": [doc_ids], "ends": [ends],
                                  "codes": [pack(np.concatenate(pieces))]}, BLOCK_TYPES)
 
-        for rows in slices(batches, 4 << 20):
+        for rows in slices(batches, SLICE_BYTES):
             for doc_id, ids in zip(rows["doc_id"].to_pylist(),
-                                   table.encode(rows["text"].to_pylist())):
+                                   table.encode(rows["text"])):
                 doc_ids.append(doc_id)
                 pieces += [ids, end]
                 size += len(ids) + 1

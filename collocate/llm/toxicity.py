@@ -35,6 +35,8 @@ PENALTY = 1.0
 #: A text is toxic from this probability on.
 THRESHOLD = 0.5
 
+#: Bytes of text that are looked at together; arrays of several times their size are made.
+SLICE_BYTES = 1 << 20
 LETTERS = byte_class([(0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -161,7 +163,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
               .orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(rows))
 
     def words(batches):
-        for part in slices(batches, 4 << 20):
+        for part in slices(batches, SLICE_BYTES):
             hashes, text = word_hashes(part["text"])
             cut = np.searchsorted(text, np.arange(part.num_rows + 1))
             yield record_batch(
@@ -186,7 +188,7 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(chain)  # a few hundred words per category
 
     def run(batches):
-        for part in slices(batches, 4 << 20):
+        for part in slices(batches, SLICE_BYTES):
             score = _scores(part["text"], shared.value)
             yield record_batch({"doc_id": part["doc_id"], "toxic": score >= THRESHOLD,
                                 "toxic_score": score},
@@ -206,12 +208,13 @@ def drop_toxic(docs: DataFrame, chain: Chain) -> DataFrame:
     """The rows of ``docs``, with all columns, that are not toxic."""
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
-    def run(batches):
-        for part in slices(batches, 4 << 20):
-            yield part.filter(pa.array(_scores(part["text"].fill_null(""), shared.value)
-                                       < THRESHOLD))
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:  # the other columns stay where they are
+        rows = pa.RecordBatch.from_arrays([texts.fill_null("")], names=["text"])
+        scores = [_scores(part["text"], shared.value) for part in slices([rows], SLICE_BYTES)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]) < THRESHOLD)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(clean(F.col("text").cast("string")))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
