@@ -7,7 +7,7 @@ hold a partner, which the triangle inequality tells; each part is joined in turn
 Documents without a common shingle are all equally far apart, and pivots cannot
 tell them from each other.  The first regions are therefore made by signatures:
 the shingles of a document are dealt into slightly more parts than two linked
-documents can have differences, so that linked ones agree in a whole part.
+documents can have differences, so that linked ones agree in some whole parts.
 Documents that agree in a part get into one region.
 """
 
@@ -30,6 +30,9 @@ SHINGLE, PERCENT = 4, 85
 WORD_BYTES = byte_class([(0, 8), (14, 31), (33, 255)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Parts in which linked documents agree at least.  Many share a frequent shingle or two,
+#: which can be all that a part has; few of those agree in several parts.
+AGREEING = 4
 #: Documents of a region that are joined at once; a larger region is joined by pairs of
 #: such blocks.
 REGION = 4_000
@@ -39,6 +42,9 @@ SLICE_BYTES = 1 << 20
 #: Bits of the keys that the filter of repeated ones is made from, the keys that a task
 #: gathers before it sends them, and those that are to be counted together.
 KEY_BITS, SENT_KEYS, COUNTED_KEYS = 44, 2 << 20, 1 << 20
+#: A key has a slot of the filter for each of these shifts.  A document has so many keys that
+#: with a single slot, most documents would seem to share one.
+SLOTS = (0, 8, 16)
 PREFIX = np.uint64(0xFFFFFFFFFFFF0000)
 
 
@@ -76,10 +82,10 @@ def size_classes(percent: int, limit: int = 1 << 40) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two linked sets, if they differ, have one in common.
+    """Keys of which two linked sets, if they differ, have AGREEING in common.
 
     A set is dealt into parts once with the sets of the class below and once with
-    those of the class above.  Each difference spoils one part.  There is one part
+    those of the class above.  Each difference spoils one part.  There are so many parts
     more than differences, and some for parts that are empty; should more be
     empty, those count as keys too.
     """
@@ -90,7 +96,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.nda
         if not differences:
             continue  # only equal sets are linked
         spare = 1 + differences // 8
-        parts = differences + 1 + spare
+        parts = differences + AGREEING + spare
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         own = np.add.reduceat(mix(shingles), first)
@@ -164,7 +170,7 @@ def repeated_keys(texts: DataFrame, keys_of) -> DataFrame:
     """The keys (column key) that ``keys_of`` gives more than once for the batches of
     ``texts``.  Most occur once: they travel packed, by their first bits, four bytes each."""
     expected = texts.count() * 200
-    first = min(max(expected // COUNTED_KEYS, 256).bit_length(), KEY_BITS - 12)
+    first = min(max(expected // COUNTED_KEYS, 1 << KEY_BITS - 33).bit_length(), KEY_BITS - 12)
     low = np.uint64(KEY_BITS - first)
 
     def packed_keys(pending: list[np.ndarray]) -> pa.RecordBatch:
@@ -230,7 +236,12 @@ def linked_rows(docs: DataFrame, percent: int, size: int) -> DataFrame:
                     seen.add(own)
                     yield short_key(signatures(shingles, bounds, percent))
 
-    repeated = spark.sparkContext.broadcast(key_filter(repeated_keys(texts, all_keys)))
+    slots = repeated_keys(texts, all_keys).select(
+        F.explode(F.array(*[F.shiftright("key", shift) for shift in SLOTS])).alias("key"))
+    repeated = spark.sparkContext.broadcast(key_filter(slots))
+
+    def may_repeat(keys: np.ndarray) -> np.ndarray:
+        return np.all([in_filter(repeated.value, short_key(keys) >> np.uint64(shift)) for shift in SLOTS], axis=0)
 
     def candidates(batches):
         seen = set()
@@ -243,7 +254,7 @@ def linked_rows(docs: DataFrame, percent: int, size: int) -> DataFrame:
                 if len(shingles) and sets[-1] not in seen:
                     seen.add(sets[-1])
                     keys = signatures(shingles, bounds, percent)
-                    if in_filter(repeated.value, short_key(keys)).any():
+                    if may_repeat(keys).sum() >= AGREEING:
                         kept[-1] = packed(shingles)
             yield record_batch({"doc_id": part["doc_id"], "copy": part["copy"], "n_shingles": sizes,
                                 "content": sets, "shingles": kept},
@@ -260,7 +271,7 @@ def linked_rows(docs: DataFrame, percent: int, size: int) -> DataFrame:
         for batch in batches:
             for content, shingles in zip(batch["content"].to_pylist(), batch["shingles"].to_pylist()):
                 keys = signatures(unpacked(shingles), bounds, percent)
-                keys = keys[in_filter(repeated.value, short_key(keys))]
+                keys = keys[may_repeat(keys)]
                 yield record_batch({"key": keys.view(np.int64), "content": [content] * len(keys)},
                                    {"key": pa.int64(), "content": pa.int64()})
 
