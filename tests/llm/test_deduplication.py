@@ -85,6 +85,13 @@ def test_cut_texts_keep_their_columns(spark):
         (1, "", 0), (2, None, None), (3, "short", 5)]
 
 
+def test_cut_texts_keep_columns_with_any_name(spark):
+    rows = [(1, "é" * 300, "a", 7), (2, "short", "b", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string, spans int")
+    found = remove_repeated_strings(docs)
+    assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == [(1, "", "a", 7), (2, "short", "b", 8)]
+
+
 def test_suffix_arrays():
     rnd = random.Random(3)
     for _ in range(150):

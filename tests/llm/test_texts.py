@@ -1,18 +1,19 @@
 """Tokens, token files, benchmark matches, languages, toxicity, pages and vector search."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from collocate.llm import language, toxicity
-from collocate.llm.bpe import VOCABULARY, WordEncoder, bpe_round_trip
+from collocate.llm import bpe, language, toxicity
+from collocate.llm.bpe import VOCABULARY, PieceTable, WordEncoder, bpe_round_trip
 from collocate.llm.decontaminate import contamination, drop_contaminated
 from collocate.llm.html_text import cheapest_cut, extract_text, main_text
 from collocate.llm.text import read_table, tokenizer_json
-from collocate.llm.token_file import Codes, pack, read_token_file, write_token_file
+from collocate.llm.token_file import Codes, library_words, pack, read_token_file, write_token_file
 from collocate.llm.vector_search import exact_top_k
 
 ODD_TEXTS = ["", " ", "aaaa aaaaaaaa", "Don't <|endoftext|> stop!!", "İstanbul ΑΣ é ﬁ ½",
@@ -35,6 +36,29 @@ def test_bpe_equals_the_library(spark, spec):
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_words_split_as_in_the_library(spec, monkeypatch):
+    """Random characters of all kinds, with tables that are full again and again."""
+    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 3000)
+    rnd = random.Random(3)
+    special = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "\u0301", "\xa0", "\u3000", "\x1c", "\x85", "\u200b", "İ", "Σ"]
+
+    def letter():
+        kind = rnd.random()
+        if kind < 0.3:
+            return rnd.choice([*"abcdHIJ'.,;:!?()- \n\t<|>", *special])
+        code = rnd.randrange(0x3000 if kind < 0.8 else 0x110000)
+        return "x" if 0xD800 <= code < 0xE000 else chr(code)
+
+    texts = ["".join(letter() for _ in range(rnd.randint(0, 60))) for _ in range(4000)]
+    library = Tokenizer.from_str(spec)
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    encoder = WordEncoder(spec)
+    for encode_words in (encoder.encode_words, library_words(spec, encoder)):
+        table = PieceTable(encoder, encode_words)
+        found = [ids.tolist() for i in range(0, len(texts), 370) for ids in table.encode(pa.array(texts[i:i + 370]))]
+        assert found == expected
+
+
 def test_codes_give_every_token():
     ids = np.random.default_rng(0).choice([0, 255, 256, 65_535, 65_536, 2**32 - 1], 3000).astype("<u4")
     codes = Codes(pack(ids))
@@ -128,6 +152,28 @@ def test_formulas_and_empty_pictures(inside, text):
     assert main_text(page) == " ".join(f"We know that {text} holds in this case.".split()) + "\nThe story goes on."
 
 
+STORY = "The story begins here and goes on for a while."
+
+
+@pytest.mark.parametrize("page", [
+    f'<article data-title="The hidden gems of Rome"><p>{STORY}</p></article>',
+    f'<div class="prose hidden lg:block"><article><p>{STORY}</p></article></div>',
+    f"<main><p>{STORY}<button>Save</button></p><button>Print</button><p hidden>Not shown.</p></main>",
+    f"<main><p>{STORY}</p><p style='color: red; display: none'>Not shown at all.</p></main>",
+    f'<main><p title="it"s">{STORY}</p></main><a href="unfinished',
+])
+def test_hidden_parts_and_buttons(page):
+    assert main_text(page) == STORY
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<b>", "<div></section>", "<i><div><b></i>", "<a b=\"'", "<!", "<svg ",
+                                   "<form><h1>", "<!-", "<"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 30
+
+
 def test_cut_is_the_cheapest():
     rnd = random.Random(2)
     for _ in range(60):
