@@ -39,8 +39,8 @@ def pooled_pair_features(stats: DataFrame) -> DataFrame:
         F.log1p(F.col("c12").cast("double")).alias("log_c12"),
         F.log1p(F.col("c1").cast("double")).alias("log_c1"),
         F.log1p(F.col("c2").cast("double")).alias("log_c2"),
-        F.coalesce(F.log(F.col("c12").cast("double") * F.col("n").cast("double")
-                         / (F.col("c1").cast("double") * F.col("c2").cast("double"))),
+        F.coalesce(F.log(F.try_divide(F.col("c12").cast("double") * F.col("n").cast("double"),
+                                      F.col("c1").cast("double") * F.col("c2").cast("double"))),
                    F.lit(0.0)).alias("pmi"),
         F.coalesce(F.log1p(llr), F.lit(0.0)).alias("log1p_llr"),
         F.coalesce(F.log1p(F.col("max_llr")), F.lit(0.0)).alias("max_log1p_llr"),
