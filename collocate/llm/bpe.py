@@ -19,7 +19,6 @@ import hashlib
 import json
 import math
 from array import array
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from collocate.llm.arrays import SYMBOLS, byte_class, find_words, range_hashes, running_sums, text_bytes
-from collocate.llm.text import id_and_text, read_table, record_batch, slices, tokenizer_json
+from collocate.llm.text import id_and_text, kept, read_table, record_batch, slices, tokenizer_json
 
 VOCABULARY = "word_bpe_49k.json"
 #: The last symbol of a word is another symbol than the same byte inside a word.
@@ -300,11 +299,13 @@ def places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
-@lru_cache(maxsize=2)
 def piece_table(spec: str) -> PieceTable:
-    """One encoder and its tables for all tasks of a Python worker."""
-    encoder = WordEncoder(spec)
-    return PieceTable(encoder, encoder.encode_words)
+    """One encoder and its tables for all encoding tasks of a Python worker."""
+    def make():
+        encoder = WordEncoder(spec)
+        return PieceTable(encoder, encoder.encode_words)
+
+    return kept(("matched pieces", spec), make)
 
 
 def bpe_round_trip(docs: DataFrame, spec: str) -> DataFrame:
@@ -321,7 +322,7 @@ def bpe_round_trip(docs: DataFrame, spec: str) -> DataFrame:
     def run(batches):
         table = piece_table(shared.value)
         decode = table.encoder.decode
-        for part in slices(batches, SLICE_BYTES):
+        for part in slices(batches, SLICE_BYTES, keep=True):
             ids = list(table.encode(part["text"]))
             yield record_batch({"doc_id": part["doc_id"], "ids": [i.tobytes() for i in ids],
                                 "decoded": [decode(i) for i in ids]},
@@ -338,7 +339,7 @@ def bpe_digests(docs: DataFrame, spec: str) -> DataFrame:
     def run(batches):
         table = piece_table(shared.value)
         decode = table.encoder.decode
-        for part in slices(batches, SLICE_BYTES):
+        for part in slices(batches, SLICE_BYTES, keep=True):
             counts, of_ids, of_text = [], [], []
             for ids in table.encode(part["text"]):
                 counts.append(len(ids))

@@ -30,8 +30,31 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def slices(batches, max_bytes: int = 16 << 20):
-    """Split Arrow batches so that a slice holds about ``max_bytes`` or one row."""
+#: What tasks keep in their Python worker for the next ones, by name.
+_kept: dict[tuple, object] = {}
+
+
+def kept(name: tuple, make):
+    """``make()``, called once for all tasks of a Python worker.  The value is freed when the
+    worker turns to other texts without ``keep``, as it would hold memory for nothing."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def slices(batches, max_bytes: int = 16 << 20, keep: bool = False):
+    """Split Arrow batches so that a slice holds about ``max_bytes`` or one row.
+
+    Memory that is no longer used goes back to the system at the end, since the worker
+    stays; without ``keep``, so does what earlier tasks have ``kept``."""
+    if not keep:
+        _kept.clear()
+    yield from _slices(batches, max_bytes)
+    pa.default_memory_pool().release_unused()
+
+
+def _slices(batches, max_bytes: int):
     for batch in batches:
         rows = batch.num_rows
         if not rows:

@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import zlib
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from collocate.llm.bpe import SLICE_BYTES, VOCABULARY, PieceTable, WordEncoder
-from collocate.llm.text import id_and_text, read_table, record_batch, slices, tokenizer_json
+from collocate.llm.text import id_and_text, kept, read_table, record_batch, slices, tokenizer_json
 from collocate.session import new_work_dir
 
 #: The id that ends every document.
@@ -136,10 +135,13 @@ def library_words(spec: str, encoder: WordEncoder):
     return encode
 
 
-@lru_cache(maxsize=2)
 def library_table(spec: str) -> PieceTable:
-    encoder = WordEncoder(spec, matching=False)
-    return PieceTable(encoder, library_words(spec, encoder))
+    """Like ``piece_table``, with words that the tokenizers library encodes."""
+    def make():
+        encoder = WordEncoder(spec, matching=False)
+        return PieceTable(encoder, library_words(spec, encoder))
+
+    return kept(("library pieces", spec), make)
 
 
 def write_token_file(docs: DataFrame, spec: str, path: str, end_id: int = END_ID) -> None:
@@ -161,7 +163,7 @@ def write_token_file(docs: DataFrame, spec: str, path: str, end_id: int = END_ID
                                  "doc_ids": [doc_ids], "ends": [ends],
                                  "codes": [pack(np.concatenate(pieces))]}, BLOCK_TYPES)
 
-        for rows in slices(batches, SLICE_BYTES):
+        for rows in slices(batches, SLICE_BYTES, keep=True):
             for doc_id, ids in zip(rows["doc_id"].to_pylist(),
                                    table.encode(rows["text"])):
                 doc_ids.append(doc_id)

@@ -12,7 +12,7 @@ from collocate.llm import bpe, language, toxicity
 from collocate.llm.bpe import VOCABULARY, PieceTable, WordEncoder, bpe_round_trip
 from collocate.llm.decontaminate import contamination, drop_contaminated
 from collocate.llm.html_text import cheapest_cut, extract_text, main_text
-from collocate.llm.text import read_table, tokenizer_json
+from collocate.llm.text import kept, read_table, slices, tokenizer_json
 from collocate.llm.token_file import Codes, library_words, pack, read_token_file, write_token_file
 from collocate.llm.vector_search import exact_top_k
 
@@ -207,3 +207,12 @@ def test_arrow_slices_keep_their_offset():
     from collocate.llm.arrays import text_bytes
     data, texts = text_bytes(pa.array(["ab", "", "cde", "f"])[1:3])
     assert data.tobytes() == b"cde" and texts.tolist() == [0, 0, 3]
+
+
+def test_kept_tables_are_freed_by_other_work():
+    batch = pa.RecordBatch.from_pydict({"text": ["a", "b"]})
+    first = kept(("table", 1), list)
+    assert sum(part.num_rows for part in slices([batch], keep=True)) == 2
+    assert kept(("table", 1), list) is first
+    assert sum(part.num_rows for part in slices([batch], 1)) == 2
+    assert kept(("table", 1), list) is not first
