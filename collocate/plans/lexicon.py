@@ -1,5 +1,5 @@
 """Reference works made from the counts and the books: a dictionary of collocations with
-quotations, recurring phrases, pairs with a gap, periods of use and next-word probabilities."""
+quotations, a thesaurus, recurring phrases, pairs with a gap, periods of use and next-word probabilities."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from collocate.functions.score import ranking_score
 from collocate.functions.text import decade_of
 from collocate.operators import counting, joins, quality, ranking, recurrence, scoring
 from collocate.operators.periods import best_periods
+from collocate.operators.similarity import similar_words
 from collocate.operators.sizing import broadcast_if_small
 from collocate.operators.smoothing import kneser_ney
 from collocate.plans.books import dated_books, top_of_books
@@ -51,12 +52,26 @@ def book_pairs(books: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, "segment", F.inline(pairs)))
 
 
+def _all_years(spark: SparkSession, base: str) -> CollocationPipeline:
+    return CollocationPipeline(pooled(tables.read_onegrams(spark, base)), pooled(tables.read_twograms(spark, base)),
+                               clean_stop_list(tables.read_stop_words(spark, base)))
+
+
+def thesaurus_from_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """For every word the ten words of its language that combine with the most similar
+    partners over all years; a partner weighs the more, the less chance explains the pair."""
+    pairs = _all_years(spark, base).scores.where((F.col("llr") >= scoring.SIGNIFICANCE_0_1_PERCENT) & attracted())
+    c12, c1, c2, n = (F.col(c).cast("double") for c in ("c12", "c1", "c2", "n"))
+    sides = F.array(F.struct(F.col("w1").alias("word"), F.xxhash64(F.lit("before"), "w2").alias("feature")),
+                    F.struct(F.col("w2").alias("word"), F.xxhash64(F.lit("after"), "w1").alias("feature")))
+    features = pairs.withColumn("weight", F.log(c12 * n / (c1 * c2))).select("lang", "weight", F.inline(sides))
+    return similar_words(_saved(features, "thesaurus"))
+
+
 def collocation_dictionary(spark: SparkSession, base: str) -> DataFrame:
     """For every word its ten best partners before and after it over all years, each
     with its earliest quotation from the books of the language."""
-    pipe = CollocationPipeline(pooled(tables.read_onegrams(spark, base)), pooled(tables.read_twograms(spark, base)),
-                               clean_stop_list(tables.read_stop_words(spark, base)))
-    pairs = pipe.scores.where(attracted()).select("lang", "w1", "w2", "llr")
+    pairs = _all_years(spark, base).scores.where(attracted()).select("lang", "w1", "w2", "llr")
     sides = pairs.select("*", F.inline(F.array(
         F.struct(F.col("w1").alias("headword"), F.lit("after").alias("side"), F.col("w2").alias("partner")),
         F.struct(F.col("w2").alias("headword"), F.lit("before").alias("side"), F.col("w1").alias("partner")))))

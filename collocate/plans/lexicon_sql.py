@@ -68,3 +68,24 @@ earliest AS (
 SELECT lang, headword, side, CAST(rank AS INTEGER) AS rank, partner, llr, coalesce(books, 0) AS books,
        f.b AS book_id, f.y AS pub_year, f.q AS quotation
 FROM entries LEFT JOIN earliest USING (lang, w1, w2) WHERE rank <= 10"""
+
+THESAURUS_FROM_COLLOCATIONS = PIPELINE.replace("CAST(year // 10 AS INTEGER)", "0") + """,
+features AS (
+  SELECT lang, unnest([w1, w2]) AS word, unnest(['before', 'after']) AS side, unnest([w2, w1]) AS partner,
+         ln(c12::DOUBLE * n / (c1::DOUBLE * c2)) AS weight
+  FROM scores WHERE llr >= 10.828 AND c12::HUGEINT * n > c1::HUGEINT * c2
+),
+totals AS (SELECT lang, word, sum(weight) AS total FROM features GROUP BY 1, 2),
+alike AS (
+  SELECT a.lang, a.word, b.word AS similar_word, count(*) AS shared, sum(a.weight + b.weight) AS common
+  FROM features a JOIN features b ON a.lang = b.lang AND a.side = b.side AND a.partner = b.partner
+  WHERE a.word <> b.word GROUP BY 1, 2, 3 HAVING count(*) >= 2
+),
+compared AS (
+  SELECT s.lang, s.word, similar_word, shared, common / (a.total + b.total) AS similarity
+  FROM alike s JOIN totals a ON a.lang = s.lang AND a.word = s.word
+  JOIN totals b ON b.lang = s.lang AND b.word = s.similar_word
+)
+SELECT lang, word, CAST(rank AS INTEGER) AS rank, similar_word, shared, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang, word ORDER BY round(similarity, 9) DESC, similar_word) AS rank
+  FROM compared) WHERE rank <= 10"""

@@ -10,6 +10,7 @@ import pytest
 
 from collocate.operators.periods import best_periods
 from collocate.operators.recurrence import PHRASE_SCHEMA, recurring_phrases
+from collocate.operators.similarity import similar_words
 from collocate.operators.smoothing import kneser_ney
 
 BOOK_SCHEMA = "book_id long, lang string, pub_year int, text string"
@@ -88,3 +89,25 @@ def test_next_word_probabilities_sum_to_one(spark):
         unseen = sum(backoff * c for w, c in continuation.items() if w not in seen)
         assert math.isclose(sum(r.p for r in seen.values()) + unseen, 1)
     assert [(r.p, r.backoff) for r in found if r.lang == "ger"] == [(1.0, 0.0)]
+
+
+@pytest.mark.parametrize("block_features,at_once", [(1 << 20, 1 << 21), (40, 50)])
+def test_similar_words(spark, block_features, at_once):
+    rnd = random.Random(3)
+    words = {(lang, f"w{i}"): {f: rnd.choice([0.5, 1.0, 2.5])
+                               for f in {1, *rnd.choices(range(40), k=rnd.randint(0, 9))}}
+             for lang in ("eng", "ger") for i in range(40)}  # all words have feature 1
+    rows = [(lang, word, f, weight) for (lang, word), own in words.items() for f, weight in own.items()]
+    expected = []
+    for (lang, word), own in words.items():
+        found = []
+        for (other_lang, other), its in words.items():
+            common = own.keys() & its.keys()
+            if other_lang == lang and other != word and len(common) > 1:
+                both = sum(own[f] + its[f] for f in common) / (sum(own.values()) + sum(its.values()))
+                found.append((-round(both, 9), other, len(common)))
+        expected += [(lang, word, i, other, n, -s) for i, (s, other, n) in enumerate(sorted(found)[:3], 1)]
+    features = spark.createDataFrame(rows, "lang string, word string, feature long, weight double")
+    found = similar_words(features, 3, block_features, at_once).collect()
+    assert sorted((*r[:5], round(r.similarity, 9)) for r in found) == sorted(expected)
+    assert similar_words(features.limit(0)).count() == 0

@@ -62,6 +62,7 @@ CASES = [
     (deliveries.top_collocation_revisions, deliveries_sql.TOP_COLLOCATION_REVISIONS),
     (lexicon.next_word_probabilities, lexicon_sql.NEXT_WORD_PROBABILITIES),
     (lexicon.gapped_collocations_by_decade, lexicon_sql.GAPPED_COLLOCATIONS_BY_DECADE),
+    (lexicon.thesaurus_from_collocations, lexicon_sql.THESAURUS_FROM_COLLOCATIONS),
     (lexicon.collocation_dictionary, lexicon_sql.COLLOCATION_DICTIONARY),
 ]
 
