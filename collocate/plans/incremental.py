@@ -108,11 +108,16 @@ class PairCountStore:
             return sums.unionByName(files)
         epochs.compact(self._rows(), self.log, fold)
 
-    def apply_pending(self, twograms: DataFrame, files_per_merge: int = 8) -> DataFrame:
-        """Merge every file not yet applied, in load order, and return the table."""
+    def apply_pending(self, twograms: DataFrame, files_per_merge: int | None = None) -> DataFrame:
+        """Merge every file not yet applied and return the table.
+
+        All pending files are read in one scan.  With ``files_per_merge`` they are merged
+        in steps of so many files, in load order, each of which scans the rows again.
+        """
         todo = pending_files(twograms, self.applied())
-        for start in range(0, len(todo), files_per_merge):
-            self.merge(twograms, todo[start:start + files_per_merge])
+        step = files_per_merge or max(len(todo), 1)
+        for start in range(0, len(todo), step):
+            self.merge(twograms, todo[start:start + step])
         return self.table()
 
 

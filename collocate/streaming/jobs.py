@@ -152,7 +152,8 @@ class StreamingTopCollocations:
         bi = counting.sum_pairs(counting.drop_stop_words(
             batch.where(F.col("arity") == 2).select("lang", "decade", "w1", "w2", "match_count"),
             self.stop, "w1", "w2"))
-        touched = batch.select(*GROUP).distinct()
+        # Groups are (language, decade) pairs: few enough to broadcast.
+        touched = F.broadcast(batch.select(*GROUP).distinct())
         epochs.write_epoch(uni, f"{self.out}/unigram_counts", epoch_id)
         epochs.write_epoch(bi, f"{self.out}/bigram_counts", epoch_id)
         if epochs.epoch_committed(self.spark, f"{self.out}/top", epoch_id):
