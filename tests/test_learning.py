@@ -1,9 +1,12 @@
 """Learning jobs: held-out accuracy, vector similarity and phrase merging."""
 
+import os
+
 import numpy as np
 
 from collocate.operators import learning, phrases
 from collocate.plans.learning import collocation_classifier
+from collocate.session import checkpoint_dir
 
 
 def test_classifier_beats_majority_on_held_out_pairs(spark, sf001):
@@ -47,3 +50,19 @@ def test_phrases_grow_over_rounds(spark):
     df = spark.createDataFrame(segs, "lang string, tokens array<string>")
     found = {(r.phrase, r.round) for r in phrases.grow_phrases(df, min_count=5).collect()}
     assert found == {("big apple", 1), ("apple pie", 1), ("big apple pie", 2)}
+
+
+def _files(folder):
+    return sum(len(names) for _, _, names in os.walk(folder))
+
+
+def test_rounds_of_merging_leave_nothing_on_disk(spark):
+    # Invented segments; "the" is a stop word and "rare bird" too rare to be one phrase.
+    segs = [("en", ["the", "big", "apple", "pie", "the", f"w{i}"]) for i in range(40)] + [("en", ["rare", "bird"])] * 4
+    df = spark.createDataFrame(segs, "lang string, tokens array<string>")
+    stop = spark.createDataFrame([("en", "the")], "lang string, word string")
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = _files(folder)
+    found = {(r.phrase, r.round): r.occurrences for r in phrases.grow_phrases(df, stop, min_count=5).collect()}
+    assert found == {("big apple", 1): 40, ("apple pie", 1): 40, ("big apple pie", 2): 40}
+    assert _files(folder) == before
