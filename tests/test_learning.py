@@ -66,3 +66,12 @@ def test_rounds_of_merging_leave_nothing_on_disk(spark):
     found = {(r.phrase, r.round): r.occurrences for r in phrases.grow_phrases(df, stop, min_count=5).collect()}
     assert found == {("big apple", 1): 40, ("apple pie", 1): 40, ("big apple pie", 2): 40}
     assert _files(folder) == before
+
+
+def test_classifier_counts_judged_pairs_only(spark, sf001, monkeypatch):
+    seen = []
+    features = learning.pooled_pair_features
+    monkeypatch.setattr(learning, "pooled_pair_features", lambda stats: seen.append(stats) or features(stats))
+    judged = {(r.lang, r.w1, r.w2) for r in collocation_classifier(spark, sf001).collect()}
+    counted = {(r.lang, r.w1, r.w2) for r in seen[0].select("lang", "w1", "w2").distinct().collect()}
+    assert counted and counted <= judged
