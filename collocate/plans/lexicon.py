@@ -19,7 +19,7 @@ from collocate.operators.sizing import broadcast_if_small
 from collocate.operators.smoothing import kneser_ney
 from collocate.plans.books import dated_books, top_of_books
 from collocate.plans.pipeline import CollocationPipeline, auto_hot_rows, pooled
-from collocate.session import checkpoint_dir, new_work_dir
+from collocate.session import new_work_dir
 from collocate.sources import tables
 from collocate.sources.documents import SEGMENT_BREAK, segment_token_arrays, segment_tokens
 from collocate.sources.stopwords import clean_stop_list
@@ -112,19 +112,27 @@ def gapped_collocations_by_decade(spark: SparkSession, base: str) -> DataFrame:
         gap.alias("gap"), F.get(F.col("tokens"), F.col("place") + gap + 1).alias("w2")))
     places = counting.drop_stop_words(
         segments.select("lang", "decade", "w1", F.inline(gaps)).where(F.col("w2").isNotNull()), stop, "w1", "w2")
-    counts = [F.count(F.when(F.col("gap") == gap, 1)) for gap in range(1, WIDEST_GAP + 1)]
-    checkpoint_dir(spark)
-    pairs = (places.groupBy("lang", "decade", "w1", "w2")
-             .agg(F.count("*").alias("c12"), F.array(*counts).alias("gap_counts")).checkpoint())
+    gaps_of_pair = F.array(*[F.count(F.when(F.col("gap") == gap, 1)) for gap in range(1, WIDEST_GAP + 1)])
+    saved = _saved(places.groupBy("lang", "decade", "w1", "w2").agg(gaps_of_pair.alias("gap_counts")), "gapped")
+    c12 = sum((F.col("gap_counts")[i] for i in range(1, WIDEST_GAP)), F.col("gap_counts")[0])
+    pairs = saved.select("lang", "decade", "w1", "w2", c12.alias("c12"))
 
-    def places_of(word: str) -> DataFrame:
-        return pairs.groupBy("lang", "decade", F.col(word).alias("word")).agg(F.sum("c12").alias("c"))
+    c, none = F.col("c12"), F.lit(0).cast("bigint")
+    sides = F.array(F.struct(F.col("w1").alias("word"), c.alias("first"), none.alias("second")),
+                    F.struct(F.col("w2").alias("word"), none.alias("first"), c.alias("second")))
+    words = _saved(pairs.select("lang", "decade", F.inline(sides)).groupBy("lang", "decade", "word")
+                   .agg(F.sum("first").alias("first"), F.sum("second").alias("second")), "gapped-words")
 
-    first, hot = places_of("w1"), auto_hot_rows(spark)
+    def places_of(side: str) -> DataFrame:
+        return broadcast_if_small(words.where(F.col(side) > 0).select("lang", "decade", "word", F.col(side).alias("c")))
+
+    first, hot = places_of("first"), auto_hot_rows(spark)
     stats = joins.attach_first_word_count(pairs, first, hot)
-    stats = joins.attach_second_word_count(stats, places_of("w2"), hot, hot_source=pairs)
+    stats = joins.attach_second_word_count(stats, places_of("second"), hot, hot_source=pairs)
     stats = joins.attach_decade_total(stats, counting.decade_totals(first), checked=True)
-    return (ranking.top_pairs_per_decade(scoring.score_pairs(joins.complete_pairs(stats)))
+    top = ranking.top_pairs_per_decade(scoring.score_pairs(joins.complete_pairs(stats)))
+    # At most 100 pairs of each language and decade still need their gaps.
+    return (saved.join(F.broadcast(top), ["lang", "decade", "w1", "w2"])
             .select("lang", "decade", "rank", "w1", "w2", "c12", "c1", "c2", "n", "llr", "gap_counts"))
 
 

@@ -12,6 +12,7 @@ from collocate.operators.periods import best_periods
 from collocate.operators.recurrence import PHRASE_SCHEMA, recurring_phrases
 from collocate.operators.similarity import similar_words
 from collocate.operators.smoothing import kneser_ney
+from collocate.plans.lexicon import gapped_collocations_by_decade
 
 BOOK_SCHEMA = "book_id long, lang string, pub_year int, text string"
 
@@ -111,3 +112,8 @@ def test_similar_words(spark, block_features, at_once):
     found = similar_words(features, 3, block_features, at_once).collect()
     assert sorted((*r[:5], round(r.similarity, 9)) for r in found) == sorted(expected)
     assert similar_words(features.limit(0)).count() == 0
+
+
+def test_pairs_with_gaps_are_scored_without_moving_them_again(spark, sf001):
+    plan = gapped_collocations_by_decade(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
