@@ -4,6 +4,7 @@ import collections
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,25 @@ def test_heavy_hitters_bounds(spark):
             assert c12 - 0.002 * c <= got[key] <= c12
 
 
+def test_summaries_hold_one_group_at_a_time():
+    """Counters of finished groups leave the task before the next groups come."""
+    summarize = sketches._misra_gries(["lang", "decade", "w1"], ["lang", "decade"], "n", 10, 100)
+    read = []
+
+    def batches():  # invented rows: 40 groups of 50 words, one batch for each group
+        for decade in range(40):
+            read.append(decade)
+            yield pd.DataFrame({"lang": None if decade < 20 else "eng", "decade": decade,
+                                "w1": [f"w{i}" for i in range(50)], "n": range(1, 51)})
+    got = collections.Counter()
+    for frame in summarize(batches()):
+        assert frame.empty or frame["decade"].min() >= read[-1] - 2
+        got.update(frame["decade"].tolist())
+        for row in frame.itertuples():
+            assert row.n == int(row.w1[1:]) + 1 - 40
+    assert got == {decade: 10 for decade in range(40)}
+
+
 def test_distinct_estimates(spark):
     rows = _skewed_pairs(spark)
     est = {(r.lang, r.decade): r.n for r in
