@@ -122,3 +122,13 @@ def test_sequencefile_records_parse(spark, work_dir):
     parsed = records.parse_records(raw)
     assert sorted((r.rec_key, r.gram, r.year, r.occurrences) for r in parsed.collect()) == [
         (0, "new", 1990, 12), (12, "york", 1991, 3)]
+
+
+def test_ngrams_of_one_year_are_summed_before_they_move(spark):
+    # Invented documents: 50 years, each with 20 documents of the same three words.
+    rows = spark.range(1_000).selectExpr("id AS doc_id", "'a b c' AS text", "'en' AS lang").repartition(8)
+    dealt = documents.near_in_time(rows, 8).selectExpr("spark_partition_id() AS part", "doc_id % 50 AS year")
+    assert dealt.count() == 1_000
+    assert dealt.distinct().count() <= 50 + 8
+    counted = documents.ngrams_from_documents(rows, 8).collect()
+    assert len(counted) == 50 * 5 and {r.occurrences for r in counted} == {20}
